@@ -56,7 +56,7 @@ def parse_timestamp_strict(text: Column | str) -> Column:
 def parse_date_strict(text: Column | str) -> Column:
     """Parse exactly ``yyyy-MM-dd`` naming a real date, else NULL."""
     c = _col(text)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def nan_to_null(value: Column | str) -> Column:
