@@ -233,3 +233,11 @@ LEFT JOIN prev ON r.query = prev.query AND r.sku = prev.sku
  AND CAST(prev.dt AS DATE) = CAST(r.dt AS DATE) - INTERVAL 1 DAY
 LEFT JOIN pics ON r.dt = pics.dt AND r.sku = pics.item_sku_id
 """
+
+SHARE_REPORT_ALL_DAYS_SQL = f"""
+WITH s AS ({EXPOSURE_STATS_BODY})
+SELECT dt, query, sku, expo_cnt, sku_avg_index, expo_cnt / query_expo AS query_expo_ratio,
+       CAST(RANK() OVER (PARTITION BY dt, query ORDER BY expo_cnt DESC, sku_avg_index ASC NULLS FIRST) AS INTEGER)
+           AS query_rank
+FROM s WHERE expo_cnt > 1
+"""
