@@ -71,6 +71,16 @@ def keyword_totals(stats: DataFrame, count_col: str = "expo_cnt", out: str = "qu
     return stats.groupBy("dt", "query").agg(F.sum(count_col).alias(out))
 
 
+def _keyword_totals_sharing_scan(stats: DataFrame) -> DataFrame:
+    """Keyword totals over ``stats`` that keep every column of ``stats`` in
+    use, so the optimizer cannot prune the totals branch into a different
+    plan: both branches then share one scan and one shuffle of the log
+    (``ReusedExchange``). The extra term is always 0 (a mean position
+    times 0, or 0 when there is none)."""
+    zero = F.coalesce(F.col("sku_avg_index") * 0, F.lit(0.0)).cast("long")
+    return stats.groupBy("dt", "query").agg(F.sum(F.col("expo_cnt") + zero).alias("query_expo"))
+
+
 def exposure_stats(valid: DataFrame) -> DataFrame:
     """Per (dt, lower-cased keyword, product): count, mean position and the
     keyword's total valid impressions, taken before any threshold."""
@@ -78,7 +88,7 @@ def exposure_stats(valid: DataFrame) -> DataFrame:
         valid.groupBy("dt", normalize_query("key_word").alias("query"), "sku")
         .agg(F.count(F.lit(1)).alias("expo_cnt"), F.avg("index").alias("sku_avg_index"))
     )
-    return stats.join(keyword_totals(stats), ["dt", "query"]).select(
+    return stats.join(_keyword_totals_sharing_scan(stats), ["dt", "query"]).select(
         "dt", "query", "sku", "expo_cnt", "sku_avg_index", "query_expo"
     )
 
