@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from vigil.llm.signature_tree import link_sets
 from vigil.llm.words import mix, shingle_set
 from vigil.session import ensure_checkpoint_dir
 
+SetMaker = Callable[[bytes | None], np.ndarray]
 MISS = 1e-7
 BAND_ROWS = 6
 BLOCK_SHINGLES = 1_500_000
@@ -34,8 +35,8 @@ def _band_keys(found: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> n
     return keys.view(np.int64)
 
 
-def shingle_features(docs: DataFrame, id_col: str, text_col: str, words: int, bands: int) -> DataFrame:
-    """Per document: shingle count, a 128-bit key of its set, and band keys."""
+def set_features(docs: DataFrame, id_col: str, text_col: str, make_set: SetMaker, bands: int) -> DataFrame:
+    """Per document: its set's size, a 128-bit key of the set, and band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(7)
@@ -45,7 +46,7 @@ def shingle_features(docs: DataFrame, id_col: str, text_col: str, words: int, ba
         for batch in batches:
             count, high, low, keys = [], [], [], []
             for text in batch.column(1):
-                found = shingle_set(text.as_py(), words)
+                found = make_set(text.as_py())
                 count.append(len(found))
                 high.append(int(mix(found).sum().view(np.int64)) if len(found) else 0)
                 low.append(int(mix(found ^ np.uint64(0x5DEECE66D)).sum().view(np.int64)) if len(found) else 0)
@@ -60,12 +61,12 @@ def shingle_features(docs: DataFrame, id_col: str, text_col: str, words: int, ba
     return texts.mapInArrow(run, "id long, n_shingles long, set_high long, set_low long, keys array<long>")
 
 
-def _sets(texts: DataFrame, words: int) -> DataFrame:
+def _sets(texts: DataFrame, make_set: SetMaker) -> DataFrame:
     """Replace ``text`` by ``shingles``, the packed shingle hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text")]
+            packed = [make_set(t.as_py()).tobytes() for t in batch.column("text")]
             kept = [batch.column(c) for c in ("id", "component", "blocks")]
             yield pa.RecordBatch.from_arrays(
                 [*kept, pa.array(packed, pa.binary())], names=["id", "component", "blocks", "shingles"])
@@ -74,11 +75,14 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
         run, "id long, component long, blocks int, shingles binary")
 
 
-def ngram_components(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
+def set_components(
+    docs: DataFrame, make_set: SetMaker, percent: int, id_col: str = "doc_id", text_col: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Group documents whose ``words``-word shingle sets reach ``percent`` Jaccard.
+    """Group documents whose sets reach ``percent`` Jaccard similarity.
+
+    ``make_set`` turns a text's UTF-8 bytes, or None, into sorted distinct
+    64-bit hashes.
 
     1. One pass over the texts gives each document a key of its whole set and
        min-hash band keys. Equal sets become one class, so copies cost one row.
@@ -99,7 +103,7 @@ def ngram_components(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     bands = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** BAND_ROWS))
-    features = shingle_features(docs, id_col, text_col, words, bands).checkpoint()
+    features = set_features(docs, id_col, text_col, make_set, bands).checkpoint()
     key = ["set_high", "set_low", "n_shingles"]
     classes = (
         features.where("n_shingles > 0 and id is not null").groupBy(*key)
@@ -118,7 +122,7 @@ def ngram_components(
         F.col("node").alias("id"), "component", "blocks").distinct().checkpoint()
     many = members.count() > 1_000_000  # 20 bytes a row: beyond this the texts are shuffled instead
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    sets = _sets(texts.join(members if many else F.broadcast(members), "id"), words)
+    sets = _sets(texts.join(members if many else F.broadcast(members), "id"), make_set)
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = sets.withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select(
@@ -147,6 +151,18 @@ def ngram_components(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
+def ngram_components(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """Group documents by the Jaccard similarity of their ``words``-word shingles.
+
+    A text with fewer words is one shingle. See ``set_components`` for the
+    result and for odd rows.
+    """
+    return set_components(docs, lambda text: shingle_set(text, words), percent, id_col, text_col, block_shingles)
+
+
 def ngram_join_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, linked at 85 % of their distinct 4-word shingles."""
     return ngram_components(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4, percent=85)
