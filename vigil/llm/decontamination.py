@@ -98,9 +98,10 @@ class ItemIndex:
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
         ends = np.minimum(starts + 2 * self.longest, len(words))
         may = np.flatnonzero(sums[ends] - sums[starts] >= threshold - self.common_most - 1e-5)
-        if not len(may):
-            return found
         terms = [np.unique(at[a:b][hit[a:b]]) for a, b in zip(starts[may].tolist(), ends[may].tolist())]
+        may, terms = may[[len(t) > 0 for t in terms]], [t for t in terms if len(t)]
+        if not terms:
+            return found
         firsts = np.concatenate([[0], np.cumsum([len(t) for t in terms])])[:-1]
         bounds = np.add.reduceat(self.block_max[np.concatenate(terms)], firsts, axis=0).max(axis=1)
         for k in np.flatnonzero(bounds >= threshold - 1e-5).tolist():
