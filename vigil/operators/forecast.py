@@ -134,22 +134,6 @@ def training_frame(points: DataFrame, hol: DataFrame, windows: DataFrame) -> Dat
     )
 
 
-def _candidates_array(cands: list[dict]) -> Column:
-    return F.array(*[
-        F.struct(
-            F.lit(i).alias("cand"),
-            F.lit(c["yearly"]).alias("yearly"),
-            F.lit(c["weekly"]).alias("weekly"),
-            F.lit(c["daily"]).alias("daily"),
-            F.lit(c["mode"]).alias("mode"),
-            F.lit(float(c.get("cps", DEFAULT_SCALES["cps"]))).alias("cps"),
-            F.lit(float(c.get("hps", DEFAULT_SCALES["hps"]))).alias("hps"),
-            F.lit(float(c.get("sps", DEFAULT_SCALES["sps"]))).alias("sps"),
-        )
-        for i, c in enumerate(cands)
-    ])
-
-
 PARAM_FIELDS = ["yearly", "weekly", "daily", "mode", "cps", "hps", "sps"]
 
 SCORE_SCHEMA = T.StructType([
@@ -182,20 +166,22 @@ def _params(row) -> dict:
     return {f: (row[f].item() if hasattr(row[f], "item") else row[f]) for f in PARAM_FIELDS}
 
 
-def _score_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    ds_ns, y, hol, cutoff_ns, horizon_ns, weight = _arrays(pdf)
-    params = _params(pdf.iloc[0])
-    res = fm.backtest_score(ds_ns, y, hol, params, cutoff_ns, horizon_ns, weight)
-    row = {"series_id": pdf["series_id"].iloc[0], "cand": int(pdf["cand"].iloc[0]), **params,
-           "score": res["score"], "train_mape": res["train_mape"], "cv_mape": res["cv_mape"]}
-    return pd.DataFrame([row])
+def score_candidates(train: DataFrame, cands: list[dict]) -> DataFrame:
+    """Blended backtest score of every candidate setting for every series.
 
+    Settings may leave out prior scales. Each series is sent once and all its
+    settings are scored there; series run in parallel.
+    """
+    cands = [{**DEFAULT_SCALES, **c} for c in cands]
 
-def score_candidates(train: DataFrame, cands: list[dict]) -> DataFrame:
-    """Blended backtest score of every candidate setting for every series;
-    one group per (series, candidate), all run in parallel."""
-    df = train.withColumn("c", F.explode(_candidates_array(cands))).select("*", "c.*").drop("c")
-    return df.groupBy("series_id", "cand").applyInPandas(_score_group, SCORE_SCHEMA)
+    def score_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        test = fm.Backtest(*_arrays(pdf))
+        return pd.DataFrame([
+            {"series_id": pdf["series_id"].iloc[0], "cand": i, **{f: c[f] for f in PARAM_FIELDS}, **test.score(c)}
+            for i, c in enumerate(cands)
+        ])
+
+    return train.groupBy("series_id").applyInPandas(score_series, SCORE_SCHEMA)
 
 
 def best_candidate(scores: DataFrame) -> DataFrame:
@@ -232,6 +218,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("t0", T.TimestampNTZType()),
     T.StructField("span_seconds", T.DoubleType()),
     T.StructField("trained_until", T.TimestampNTZType()),
+    T.StructField("converged", T.BooleanType()),
 ])
 
 
@@ -248,57 +235,61 @@ def _model_row(series_id: str, status: str, params: dict, score, searched: int,
         "y_scale": model["y_scale"],
         "t0": pd.Timestamp(int(model["t0"])).to_pydatetime(),
         "span_seconds": model["span"] / 1e9,
-        "trained_until": pd.Timestamp(int(last_ns)).to_pydatetime(),
+        "trained_until": pd.Timestamp(int(last_ns)).to_pydatetime(), "converged": model["converged"],
     }
 
 
-def coordinate_path(score_of, start: dict, start_score: float):
-    """Tune the three prior scales one at a time from ``start``.
+def _sweep(score_of, setting: dict, scale: str, values: list[float], limit: float) -> tuple[list[tuple], float]:
+    """Score a scale's values in turn, until one is good enough or above ``limit``.
 
-    Sweeps seasonality, then holidays, then changepoint scales. The first
-    axis starts at its first value, later axes at their second; the search
-    stops once the best score is at most ``EARLY_STOP_SCORE``, abandons an
-    axis when a score exceeds ``PRUNE_FACTOR`` times the last kept score,
-    and leaves a finished axis at its last tried value. Returns the best
-    setting, its score and the number of settings tried.
+    Returns the settings tried with their scores, and the limit for the next
+    sweep: ``PRUNE_FACTOR`` times the last score that was not above its own.
     """
-    axes = [("sps", SEASONALITY_PRIOR_RANGE), ("hps", HOLIDAYS_PRIOR_RANGE), ("cps", CHANGEPOINT_PRIOR_RANGE)]
-    current = {**start, "sps": axes[0][1][0], "hps": axes[1][1][0], "cps": axes[2][1][0]}
-    best, best_score = dict(current), start_score
-    last_kept = PRUNE_START
-    tried = 0
-    axis, j = 0, 0
-    while best_score is None or best_score > EARLY_STOP_SCORE:
-        if axis < len(axes) and j >= len(axes[axis][1]):
-            axis, j = axis + 1, 1
-        if axis >= len(axes):
-            break
-        name, values = axes[axis]
-        current[name] = values[j]
-        score = score_of(dict(current))
-        tried += 1
-        if score is not None and (best_score is None or score < best_score):
-            best, best_score = dict(current), score
-        if score is not None and score > last_kept * PRUNE_FACTOR:
-            axis, j = axis + 1, 1
+    trials = []
+    for value in values:
+        setting = {**setting, scale: value}
+        trials.append((setting, score_of(setting)))
+        score = trials[-1][1]
+        if score is None:
             continue
-        if score is not None:
-            last_kept = score
-        j += 1
-    return best, best_score, tried
+        if score > limit:
+            break
+        limit = PRUNE_FACTOR * score
+        if score <= EARLY_STOP_SCORE:
+            break
+    return trials, limit
+
+
+def coordinate_path(score_of, start: dict, start_score: float | None):
+    """Tune the three prior scales one after the other from ``start``.
+
+    All scales begin at their first value. A sweep goes on from the last
+    setting that the one before it tried, not from the best. No sweep begins
+    once a score of at most ``EARLY_STOP_SCORE`` is known. Returns the best
+    setting, the earliest of equals, its score and how many were tried.
+    """
+    ranges = {"sps": SEASONALITY_PRIOR_RANGE, "hps": HOLIDAYS_PRIOR_RANGE, "cps": CHANGEPOINT_PRIOR_RANGE}
+    known = [({**start, **{scale: values[0] for scale, values in ranges.items()}}, start_score)]
+    limit = PRUNE_FACTOR * PRUNE_START
+    for scale, values in ranges.items():
+        if any(score is not None and score <= EARLY_STOP_SCORE for _, score in known):
+            break
+        # the first values of the later scales are part of the first sweep
+        trials, limit = _sweep(score_of, known[-1][0], scale, values if scale == "sps" else values[1:], limit)
+        known += trials
+    best, score = min(known, key=lambda trial: math.inf if trial[1] is None else trial[1])
+    return best, score, len(known) - 1
 
 
 def _tune_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    ds_ns, y, hol, cutoff_ns, horizon_ns, weight = _arrays(pdf)
+    ds_ns, y, hol, *fold = _arrays(pdf)
     first = pdf.iloc[0]
     start = {f: (first[f].item() if hasattr(first[f], "item") else first[f]) for f in ("yearly", "weekly", "daily", "mode")}
     start_score = None if pd.isna(first["score"]) else float(first["score"])
 
-    def score_of(params):
-        return fm.backtest_score(ds_ns, y, hol, params, cutoff_ns, horizon_ns, weight)["score"]
-
-    best, best_score, tried = coordinate_path(score_of, {**start, **DEFAULT_SCALES}, start_score)
-    model = fm.fit_series(ds_ns, y, hol, best)
+    test = fm.Backtest(ds_ns, y, hol, *fold)
+    best, best_score, tried = coordinate_path(lambda p: test.score(p)["score"], {**start, **DEFAULT_SCALES}, start_score)
+    model = fm.fit(test.design, best)
     row = _model_row(str(first["series_id"]), "started", {f: best[f] for f in PARAM_FIELDS}, best_score, tried,
                      model, float(ds_ns.max()))
     return pd.DataFrame([row])
@@ -315,39 +306,38 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     ds_ns, y, hol, _, _, _ = _arrays(pdf)
     first = pdf.iloc[0]
     params = _params(first)
-    init = None
-    if "k" in pdf.columns and not pd.isna(first["k"]):
-        init = _init_from_row(first, params)
-    model = fm.fit_series(ds_ns, y, hol, params, init)
+    old = _stored(first) if "k" in pdf.columns and not pd.isna(first["k"]) else None
+    model = fm.fit_series(ds_ns, y, hol, params, old)
     status = str(first["status"]) if "status" in pdf.columns and not pd.isna(first["status"]) else "started"
     score = float(first["score"]) if "score" in pdf.columns and not pd.isna(first["score"]) else None
     row = _model_row(str(first["series_id"]), status, params, score, 1, model, float(ds_ns.max()))
     return pd.DataFrame([row])
 
 
-def _init_from_row(row, params) -> dict:
-    mask = fm.seasonal_slots(params)
-    beta = np.asarray(row["beta"], dtype=float)[mask]
-    hol = np.asarray(row["hol_beta"], dtype=float) if row["hol_beta"] is not None else np.zeros(0)
+def _stored(row) -> dict:
+    """A row of the model table as the model it was written from."""
     return {
         "theta": np.concatenate([[row["k"], row["m"]], np.asarray(row["delta"], dtype=float)]),
-        "beta": np.concatenate([beta, hol]),
-        "sigma": float(row["sigma_obs"]),
-        "cps": np.asarray(row["changepoints"], dtype=float),
+        "seasonal": np.asarray(row["beta"], dtype=float), "sigma": float(row["sigma_obs"]),
+        "hol_names": list(row["hol_names"]), "hol_beta": np.asarray(row["hol_beta"], dtype=float),
+        "cps": np.asarray(row["changepoints"], dtype=float), "y_scale": float(row["y_scale"]),
+        "t0": float(pd.Timestamp(row["t0"]).value), "span": float(row["span_seconds"]) * 1e9,
+        "mult": row["mode"] == "multiplicative",
     }
 
 
 def fit_models(train: DataFrame, params: DataFrame) -> DataFrame:
-    """One model row per series for the given setting (``params`` has
-    ``series_id`` and the setting's columns)."""
-    return train.join(params, "series_id").groupBy("series_id").applyInPandas(_fit_group, MODEL_SCHEMA)
+    """One model row per row of ``params`` (``series_id`` and a setting's
+    columns); a series may have any number of distinct settings."""
+    return train.join(params, "series_id").groupBy("series_id", *PARAM_FIELDS).applyInPandas(_fit_group, MODEL_SCHEMA)
 
 
 def refit_models(train: DataFrame, models: DataFrame) -> DataFrame:
     """Refit stored models on current data with their saved settings,
     starting from their coefficients; ``load`` becomes ``online``."""
     warm = models.select(
-        "series_id", *PARAM_FIELDS, "score", "k", "m", "sigma_obs", "delta", "beta", "hol_beta", "changepoints",
+        "series_id", *PARAM_FIELDS, "score", "k", "m", "sigma_obs", "delta", "beta", "hol_names", "hol_beta", "changepoints",
+        "y_scale", "t0", "span_seconds",
         F.when(F.col("status") == "load", "online").otherwise(F.col("status")).alias("status"),
     )
     return train.join(warm, "series_id").groupBy("series_id").applyInPandas(_fit_group, MODEL_SCHEMA)
@@ -423,10 +413,11 @@ def forecast_to_latest(models: DataFrame, points: DataFrame, settings: DataFrame
 
     The model's own forecast covers its training history plus
     ``predict_periods`` steps. The gap is the distance from that forecast's
-    end to the newest observation, in units of the series' last step: 0
-    keeps the forecast, a positive gap extends it to
-    ``int(periods * (gap + 1))`` steps, and a negative gap (stale data)
-    returns no rows for the series. Monthly series count calendar months.
+    end to the newest observation, in units of the series' last step: a
+    positive gap extends it to ``int(periods * (gap + 1))`` steps; otherwise it
+    already covers the newest observation and stays as it is. Monthly series
+    count calendar months. Observed times after training are forecast even if
+    they lie off the regular steps.
     """
     w = Window.partitionBy("series_id").orderBy(F.col("ds").desc())
     last_two = (
@@ -442,21 +433,19 @@ def forecast_to_latest(models: DataFrame, points: DataFrame, settings: DataFrame
     )
     steps = future_steps(F.col("trained_until"), F.col("freq"), F.col("periods"))
     fc_end = F.element_at(steps, -1)
-    gap_d = (_sec(F.col("data_end")) - _sec(fc_end)) / (_sec(F.col("data_end")) - _sec(F.col("prev_ds")))
+    gap_d = F.coalesce(
+        F.try_divide(_sec(F.col("data_end")) - _sec(fc_end), _sec(F.col("data_end")) - _sec(F.col("prev_ds"))), F.lit(0.0))
     gap_m = F.months_between(F.last_day("data_end"), F.last_day(fc_end)) / F.greatest(
         F.months_between(F.last_day("data_end"), F.last_day("prev_ds")), F.lit(1.0)
     )
     info = info.withColumn("gap", F.when(F.col("freq") == "M", gap_m).otherwise(gap_d))
     info = info.withColumn(
         "horizon",
-        F.when(F.col("gap") == 0, F.col("periods"))
-        .when(F.col("gap") > 0, F.floor(F.col("periods") * (F.col("gap") + 1)).cast("int")),
-    ).where(F.col("horizon").isNotNull())
-    history = points.join(info.select("series_id", "trained_until"), "series_id").where(
-        F.col("ds") <= F.col("trained_until")
-    ).select("series_id", "ds")
+        F.when(F.col("gap") > 0, F.floor(F.col("periods") * (F.col("gap") + 1)).cast("int")).otherwise(F.col("periods")),
+    )
+    history = points.join(info, "series_id", "left_semi").select("series_id", "ds")
     future = info.select(
         "series_id", F.explode(future_steps(F.col("trained_until"), F.col("freq"), F.col("horizon"))).alias("ds")
     )
-    spine = history.unionByName(future)
+    spine = history.unionByName(future).distinct()
     return predict(models, spine, hol).select("series_id", "ds", "yhat")

@@ -216,11 +216,23 @@ def sensitivity_approx(points: DataFrame, cycle_day: int = 365, sen_level: int =
                        accuracy: int = 100_000) -> DataFrame:
     """As :func:`sensitivity`, with the threshold from ``percentile_approx``:
     a bounded-memory sketch whose rank error is ``1/accuracy``, for very long
-    series."""
+    series.
+
+    One sketch gives a fine ladder of percentiles. The threshold is
+    interpolated between the two steps that hold the values on either side of
+    the wanted rank, so that short series, too, come close to the exact one.
+    """
     exact = sensitivity(points, cycle_day, sen_level, keys).drop("sen_threshold", "sen_anomaly")
     wo = _wo(keys)
     steps = points.withColumn("step", F.abs(F.col("y") - F.lag("y").over(wo)))
-    approx = steps.groupBy(*keys).agg(F.percentile_approx("step", sen_level / 100.0, accuracy).alias("sen_threshold"))
+    ladder = 400
+    sketch = steps.groupBy(*keys).agg(
+        F.percentile_approx("step", [i / ladder for i in range(ladder + 1)], accuracy).alias("q"), F.count("step").alias("n"))
+    rank = F.lit(sen_level / 100.0) * (F.col("n") - 1)  # from 0
+    value = lambda r: F.element_at("q", (F.floor((r + 1) * ladder / F.col("n")) + 1).cast("int"))
+    low, high = F.floor(rank), F.least(F.floor(rank) + 1, F.col("n") - 1)
+    approx = sketch.where("n > 0").select(
+        *keys, (value(low) + (rank - low) * (value(high) - value(low))).alias("sen_threshold"))
     return exact.join(approx, list(keys), "left").select(
         *keys, "ds", "y", "periods_cycle", "diff_cycle", "sen_threshold", _sen_flag().alias("sen_anomaly")
     )

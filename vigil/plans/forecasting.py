@@ -54,8 +54,11 @@ def _inputs(spark: SparkSession, data_dir: str):
     return pts, cfg, train, hol
 
 
-def default_params(series: DataFrame, setting: dict = DEFAULT_SETTING) -> DataFrame:
-    return series.select("series_id", *[F.lit(setting[f]).alias(f) for f in FC.PARAM_FIELDS]).distinct()
+def default_params(series: DataFrame, settings: list[dict] | None = None) -> DataFrame:
+    """Every series with each setting; prior scales may be left out."""
+    full = [{**FC.DEFAULT_SCALES, **s} for s in settings or [DEFAULT_SETTING]]
+    rows = F.array(*[F.struct(*[F.lit(s[f]).alias(f) for f in FC.PARAM_FIELDS]) for s in full])
+    return series.select("series_id").distinct().select("series_id", F.explode(rows).alias("s")).select("series_id", "s.*")
 
 
 # -- registered jobs --------------------------------------------------------
@@ -72,9 +75,10 @@ def backtest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.backtest_windows(S.series_profile(M.clean(spark, data_dir)))
 
 
-def fit_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_forecast_model(spark: SparkSession, data_dir: str, settings: list[dict] | None = None) -> DataFrame:
+    """One coefficient row per series and setting (default: the first of the grid)."""
     pts, _, train, _ = _inputs(spark, data_dir)
-    return FC.fit_models(train, default_params(pts))
+    return FC.fit_models(train, default_params(pts, settings))
 
 
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +95,10 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.predict(models, spine, hol).select("series_id", "ds", "is_future", "trend", "seasonal", "holidays", "yhat")
 
 
-def backtest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_score(spark: SparkSession, data_dir: str, settings: list[dict] | None = None) -> DataFrame:
+    """Backtest and training error per series for each setting the caller names."""
     _, _, train, _ = _inputs(spark, data_dir)
-    return FC.score_candidates(train, [DEFAULT_SETTING])
+    return FC.score_candidates(train, settings or [DEFAULT_SETTING])
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,16 +144,17 @@ def train_models(train: DataFrame) -> DataFrame:
 def train_forecast_models(
     spark: SparkSession, data_dir: str, table: str | None = None, due: DataFrame | None = None
 ) -> DataFrame:
-    """Train series routed to forecasting that have no usable model, and
-    append the new models to ``table``."""
+    """Train series routed to forecasting that have no usable model, append
+    the new models to ``table`` and return them."""
     table = table or fresh_dir(spark, "models")
     _, _, train, _ = _inputs(spark, data_dir)
     if due is None:
         routes = M.route_series_by_model_status(spark, data_dir, load_models(spark, table).select("series_id", "status"))
         due = routes.where(F.col("action") == "train").select("series_id")
-    models = train_models(train.join(due, "series_id", "left_semi"))
+    ensure_checkpoint_dir(spark)
+    models = train_models(train.join(due, "series_id", "left_semi")).checkpoint()
     save_models(models, table)
-    return load_models(spark, table).withColumn("status", F.lit("started"))
+    return models
 
 
 def _drop_newest(points: DataFrame, n: int) -> DataFrame:
@@ -170,7 +176,8 @@ def refresh_forecast_models(spark: SparkSession, data_dir: str, table: str | Non
     if not sinks.path_exists(spark, table):
         older = _drop_newest(train, 2)
         save_models(FC.fit_models(older, default_params(pts)), table)
-    refreshed = FC.refit_models(train, load_models(spark, table))
+    ensure_checkpoint_dir(spark)
+    refreshed = FC.refit_models(train, load_models(spark, table)).checkpoint()
     save_models(refreshed, table)
     return refreshed
 
@@ -273,35 +280,40 @@ def metric_monitor(
 
 
 def monitor_verdict_backfill(
-    spark: SparkSession, data_dir: str, last_day: str = "2026-05-05", days: int = 7, tune: bool = False
+    spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None, tune: bool = True
 ) -> DataFrame:
-    """The monitor's verdict for each of ``days`` past days, each from the
-    observations up to the end of that day only.
-
-    Every replay is a separate key: a point is copied to each as-of day it
-    precedes and the series key becomes ``series_id@as_of``, so all replays
-    (cycle checks, fits and clustering) run as one keyed job. Each replay
-    trains its own model from its own history (default setting unless
-    ``tune``).
+    """The monitor's verdict for each past day, as it could have been given then.
+
+    A replay knows the rows that had arrived by the end of its day, corrections
+    included, and the bad times marked by then. All replays of all series run
+    as one keyed job, and each trains its own model, so the cost grows with
+    the number of days. Any range can be replayed; the default is the week
+    that ends with the newest observation.
     """
-    end = _dt.date.fromisoformat(last_day)
-    first = end - _dt.timedelta(days=days - 1)
-    pts = masked_points(spark, data_dir).select("series_id", "ds", "y")
-    copies = (
-        pts.where(F.to_date("ds") <= F.lit(end))
-        .withColumn("as_of", F.explode(F.sequence(F.greatest(F.to_date("ds"), F.lit(first)), F.lit(end))))
-        .withColumn("series_id", F.concat_ws("@", "series_id", F.col("as_of").cast("string")))
-        .drop("as_of")
-    )
+    parsed = S.parse_points(read_table(spark, data_dir, "metric_points")).where("ds is not null")
+    newest = _dt.date.fromisoformat(last_day) if last_day else parsed.agg(F.to_date(F.max("ds"))).first()[0]
+    end = newest or _dt.date.today()
+    first = _dt.date.fromisoformat(first_day) if first_day else end - _dt.timedelta(days=6)
+
+    def replays(rows: DataFrame, known_at: str) -> DataFrame:
+        """Each row once for every replay that knew it; the replay joins the series key."""
+        since = F.greatest(F.to_date(known_at), F.lit(first))
+        return rows.where(since <= F.lit(end)).withColumn(
+            "as_of", F.explode(F.sequence(since, F.lit(end)))).withColumn("series_id", _replay_key())
+
     cfg = M.config(spark, data_dir)
-    days_arr = F.array(*[F.lit((first + _dt.timedelta(days=i)).isoformat()) for i in range(days)])
-    cfg_copies = cfg.withColumn("as_of", F.explode(days_arr)).withColumn(
-        "series_id", F.concat_ws("@", "series_id", "as_of")
-    ).drop("as_of")
-    verdicts, _ = monitor(copies, cfg_copies, holidays(spark, data_dir), None, tune)
-    parts = F.split("series_id", "@")
+    every_day = cfg.withColumn("as_of", F.explode(F.sequence(F.lit(first), F.lit(end)))).withColumn(
+        "series_id", _replay_key()).drop("as_of")
+    points = S.resolve_points(replays(parsed, "loaded_at").drop("as_of"))
+    marks = replays(read_table(spark, data_dir, "anomaly_times"), "marked_at").drop("as_of")
+    known = C.mask_known_anomalies(points, marks).select("series_id", "ds", "y")
+    verdicts, _ = monitor(known, every_day, holidays(spark, data_dir), None, tune)
     return verdicts.select(
-        parts.getItem(0).alias("series_id"),
-        F.to_date(parts.getItem(1)).alias("as_of"),
+        F.expr("substring(series_id, 12)").alias("series_id"), F.to_date(F.substring("series_id", 1, 10)).alias("as_of"),
         *[c for c in VERDICT_COLUMNS if c != "series_id"],
     )
+
+
+def _replay_key():
+    """Day and series id; the day has a fixed width, so any id can follow it."""
+    return F.concat_ws("@", F.date_format("as_of", "yyyy-MM-dd"), "series_id")

@@ -65,8 +65,12 @@ def effective_monitor_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return config(spark, data_dir)
 
 
-def valid_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.valid_holiday_calendar(read_table(spark, data_dir, "holiday_calendar"))
+def valid_holiday_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean holiday rows; the others are written to ``<out_dir>/quarantine`` with a reason."""
+    out_dir = out_dir or fresh_dir(spark, "holiday_calendar")
+    calendar = read_table(spark, data_dir, "holiday_calendar")
+    C.quarantined_holidays(calendar).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return C.valid_holiday_calendar(calendar)
 
 
 def mask_known_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

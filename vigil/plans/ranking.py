@@ -184,17 +184,20 @@ def exposure_ranking_daily(
     return read_ranking(spark, table, report_day, report_day)
 
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("dt", T.StringType()), T.StructField("done_at", T.TimestampType())])
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("dt", T.StringType()), T.StructField("marked_at", T.TimestampType()), T.StructField("done", T.BooleanType())])
 
 
 def _finished_days(spark: SparkSession, table: str) -> set[str]:
     progress = sinks.read_table(spark, f"{table}/_progress", PROGRESS_SCHEMA)
-    return {r["dt"] for r in progress.select("dt").distinct().collect()}
+    latest = progress.groupBy("dt").agg(F.max_by("done", "marked_at").alias("done"))
+    return {r["dt"] for r in latest.where("done").collect()}
 
 
-def _mark_finished(spark: SparkSession, table: str, day: str) -> None:
-    mark = spark.range(1).select(F.lit(day).alias("dt"), F.current_timestamp().alias("done_at"))
-    mark.coalesce(1).write.mode("append").parquet(f"{table}/_progress")
+def _mark(spark: SparkSession, table: str, days: list[str], done: bool) -> None:
+    marks = spark.createDataFrame([(d,) for d in days], "dt string").select(
+        "dt", F.current_timestamp().alias("marked_at"), F.lit(done).alias("done"))
+    marks.coalesce(1).write.mode("append").parquet(f"{table}/_progress")
 
 
 def ranking_backfill(
@@ -212,7 +215,8 @@ def ranking_backfill(
     Each finished day is recorded in ``<table>/_progress``. A rerun resumes
     at the first unfinished day (or at ``restart_from`` when given, which may
     be earlier) and recomputes every later day, because each day's movement
-    reads the day before it.
+    reads the day before it. Those days count as unfinished from the start, so
+    a stop on the way leaves none of them stale.
     """
     days = []
     day = first_day
@@ -221,11 +225,12 @@ def ranking_backfill(
         day = shift_day(day, 1)
     done = _finished_days(spark, table)
     start = restart_from or next((d for d in days if d not in done), None)
-    for day in days:
-        if start is None or day < start:
-            continue
+    again = [day for day in days if start is not None and day >= start]
+    if done.intersection(again):
+        _mark(spark, table, again, done=False)
+    for day in again:
         run_ranking_day(spark, data_dir, table, shift_day(day, 1), min_query, k)
-        _mark_finished(spark, table, day)
+        _mark(spark, table, [day], done=True)
     return read_ranking(spark, table, first_day, last_day)
 
 
@@ -237,13 +242,17 @@ def exposure_ranking_backfill(
     table: str | None = None,
     min_query: int = 1000,
     k: int = 500,
+    restart_from: str | None = None,
 ) -> DataFrame:
-    """Backfill the ranking over a day range (default: every log day)."""
+    """Backfill the ranking over a day range (default: every log day).
+
+    With the same ``table`` a rerun resumes, or starts again at ``restart_from``.
+    """
     if first_day is None or last_day is None:
         days = log_days(spark, data_dir)
         first_day, last_day = first_day or days[0], last_day or days[-1]
     table = table or fresh_dir(spark, "exposure_ranking")
-    return ranking_backfill(spark, data_dir, table, first_day, last_day, min_query, k)
+    return ranking_backfill(spark, data_dir, table, first_day, last_day, min_query, k, restart_from)
 
 
 def run_share_report_day(spark: SparkSession, data_dir: str, table: str, run_date: str) -> str:

@@ -12,6 +12,7 @@ memory, however many days the stream covers.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +34,14 @@ PARTIAL_SCHEMA = T.StructType([
 
 
 def log_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The log's files in ``data_dir`` as a file stream, in file order."""
+    """The log in ``data_dir`` as a file stream, in file order.
+
+    The table may be one file, several, or a folder of part files.
+    """
     return (
         spark.readStream.schema(SEARCH_LOG)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "search_log*.parquet")
-        .parquet(data_dir)
+        .parquet(f"{data_dir.rstrip('/')}/search_log*.parquet")
     )
 
 
@@ -62,7 +65,9 @@ def day_stats(spark: SparkSession, state: str, dt: str) -> DataFrame:
     data_schema = T.StructType([f for f in PARTIAL_SCHEMA.fields if f.name != "dt"])
     try:
         parts = spark.read.schema(data_schema).parquet(f"{state}/partials/batch=*/dt={dt}")
-    except Exception:
+    except AnalysisException as error:
+        if not sinks.is_missing(error):
+            raise
         parts = spark.createDataFrame([], data_schema)
     merged = parts.groupBy("query", "sku").agg(
         F.sum("cnt").alias("expo_cnt"),
@@ -125,7 +130,9 @@ def exposure_ranking_streaming(
             rows = spark.read.format("binaryFile").load(f"{state}/partials/batch=*/dt=*").select(
                 F.regexp_extract("path", r"dt=([0-9-]+)", 1).alias("dt")
             ).distinct().collect()
-        except Exception:
+        except AnalysisException as error:
+            if not sinks.is_missing(error):
+                raise
             return []
         return sorted(r["dt"] for r in rows)
 
