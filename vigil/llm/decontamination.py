@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from vigil.llm.words import shingles, word_hashes
 
@@ -139,7 +140,7 @@ def contaminated(
     first_word``, one row for each document row and item. Null and blank texts
     on either side match nothing.
     """
-    kind = items.schema[item_id].dataType.simpleString()
+    kind, arrow_id = items.schema[item_id].dataType.simpleString(), to_arrow_type(items.schema[item_id].dataType)
     name = "doc_id" if id_col != item_id else "id"
     rows = docs.select(F.col(id_col).alias(name), F.col(text_col).cast("binary").alias("text"))
     schema = (f"{name} {docs.schema[id_col].dataType.simpleString()}, item_id {kind}, score double, "
@@ -159,7 +160,7 @@ def contaminated(
                 if out:
                     at, ids, *rest = zip(*out)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(at)), pa.array(ids), *map(pa.array, rest)],
+                        [batch.column(0).take(pa.array(at)), pa.array(ids, arrow_id), *map(pa.array, rest)],
                         names=[name, "item_id", "score", "question_overlap", "answer_overlap", "first_word"])
 
         found = rows.mapInArrow(run, schema)

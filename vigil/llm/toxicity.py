@@ -15,6 +15,7 @@ from vigil.llm.words import word_hashes
 
 SAMPLE = 12_000
 VOCABULARY = 2_000
+CLEAR = 5
 GRADES = 4
 REJECT = 0.25
 _PUNCTUATION = bytes(32 if chr(i) in ".,;:!?\"'()[]{}*#$%&-_|" else i for i in range(256))
@@ -57,7 +58,8 @@ def fit_severity(sets: list[np.ndarray], toxic: np.ndarray, steps: int = 400) ->
     """Fit the proportional-odds model by gradient steps on the likelihood.
 
     The vocabulary holds the words whose share among toxic texts differs most
-    from that among clean ones, in standard errors.
+    from that among clean ones, by ``CLEAR`` standard errors at least. All
+    other words have no weight, so the length of a text alone means nothing.
     """
     toxic = np.asarray(toxic, int)
     empty = SeverityModel(np.zeros(1, np.uint64), np.zeros(1), np.full(GRADES - 1, 50.0))
@@ -72,7 +74,10 @@ def fit_severity(sets: list[np.ndarray], toxic: np.ndarray, steps: int = 400) ->
     gap = (bad + 0.5) / (n_bad + 1) - (good + 0.5) / (n_good + 1)
     z = gap / np.sqrt(share * (1 - share) * (1 / (n_bad + 1) + 1 / (n_good + 1)))
     z[bad + good < 5] = 0
-    keep = np.sort(np.argsort(-np.abs(z), kind="stable")[:VOCABULARY])
+    keep = np.argsort(-np.abs(z), kind="stable")[:VOCABULARY]
+    keep = np.sort(keep[np.abs(z[keep]) >= CLEAR])
+    if not len(keep):
+        return empty
     grade = severity_grades(sets, toxic, words[keep][z[keep] > 8])
 
     column = np.full(len(words), -1)
