@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from vigil.llm.words import word_hashes
 
-SAMPLE = 12_000
+SAMPLE = 8_000
 VOCABULARY = 2_000
 CLEAR = 5
 GRADES = 4
