@@ -158,3 +158,11 @@ def test_backfill_knows_only_what_had_arrived(spark, sf001):
     got = FP.monitor_verdict_backfill(spark, sf001, first_day="2026-05-04", last_day="2026-05-05", tune=False).collect()
     assert {str(r["as_of"]) for r in got} == {"2026-05-04", "2026-05-05"}
     assert all(r["ds"] is None or r["ds"].date() <= r["as_of"] for r in got)
+
+
+def test_outlier_flags_are_compared_with_marked_times(spark, sf001):
+    flags = {(r["series_id"], r["ds"]) for r in M.residual_outlier_flags(spark, sf001).where("outlier_pred = 1").collect()}
+    marked = {(r["series_id"], r["ds"]) for r in M.mask_known_anomalies(spark, sf001).where("masked").collect()}
+    found = M.outlier_flag_review(spark, sf001).collect()
+    assert sum(r["flagged_cnt"] for r in found) == len(flags) and sum(r["caught_cnt"] for r in found) == len(flags & marked)
+    assert sum(r["points"] for r in found) == M.residual_outlier_flags(spark, sf001).count()

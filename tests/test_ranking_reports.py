@@ -22,6 +22,7 @@ CASES = [
     ("category_exposure_share", Q.CATEGORY_EXPOSURE_SHARE_SQL, {}),
     ("sku_exposure_daily", Q.SKU_EXPOSURE_DAILY_SQL, {"min_query": 3, "k": 5}),
     ("rank_change_between_days", Q.RANK_CHANGE_BETWEEN_DAYS_SQL, {"min_query": 3, "k": 5}),
+    ("ranking_dropouts", Q.RANKING_DROPOUTS_SQL, {"min_query": 3, "k": 5}),
     ("ranking_history_summary", Q.RANKING_HISTORY_SUMMARY_SQL, {"min_query": 3, "k": 5}),
     ("first_exposure_per_view", Q.FIRST_EXPOSURE_PER_VIEW_SQL, {}),
     ("exposure_share_first_view", Q.EXPOSURE_SHARE_FIRST_VIEW_SQL, {}),

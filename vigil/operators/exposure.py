@@ -358,6 +358,31 @@ def rank_change_between_days(ranks: DataFrame) -> DataFrame:
     )
 
 
+def ranking_dropouts(stats: DataFrame, ranks: DataFrame, days: DataFrame, min_query: int) -> DataFrame:
+    """Products ranked the day before but not today, and why.
+
+    ``days`` holds every day of the log (``dt``); a day counts only if the one
+    before it is there too. The reason is the first that holds: the keyword is
+    at or below its floor, the product was not shown, shown once, or outranked.
+    """
+    next_day = F.date_format(F.date_add(F.try_to_date("dt", "yyyy-MM-dd"), 1), "yyyy-MM-dd")
+    before = ranks.select(next_day.alias("dt"), "query", "sku", F.col("query_sku_rank").cast("int").alias("before_rank"))
+    before = before.join(F.broadcast(days.select("dt").distinct()), "dt")
+
+    def same(other: DataFrame):
+        return (before["dt"] == other["dt"]) & (before["query"] == other["query"]) & before["sku"].eqNullSafe(other["sku"])
+
+    today = stats.select("dt", "query", "sku", "expo_cnt")
+    gone = before.join(ranks, same(ranks), "left_anti").join(today, same(today), "left").select(
+        before["dt"], before["query"], before["sku"], "before_rank", F.coalesce("expo_cnt", F.lit(0)).alias("expo_cnt"))
+    gone = gone.join(stats.select("dt", "query", "query_expo").distinct(), ["dt", "query"], "left").withColumn(
+        "query_expo", F.coalesce("query_expo", F.lit(0)))
+    reason = (
+        F.when(F.col("query_expo") <= min_query, "keyword_below_floor").when(F.col("expo_cnt") == 0, "not_shown")
+        .when(F.col("expo_cnt") == 1, "shown_once").otherwise("outranked"))
+    return gone.select("dt", "query", "sku", "before_rank", "expo_cnt", "query_expo", reason.alias("reason"))
+
+
 def ranking_history_summary(ranks: DataFrame) -> DataFrame:
     """How each (keyword, product) fared across all ranked days."""
     return ranks.groupBy("query", "sku").agg(

@@ -213,6 +213,19 @@ def residual_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.outlier_flags(feats, D.adaptive_eps(feats))
 
 
+def outlier_flag_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric, how many density outliers people had marked as bad, and how many they missed."""
+    metric = config(spark, data_dir).select("series_id", F.split_part("metric_name", F.lit("."), F.lit(1)).alias("metric"))
+    marks = mask_known_anomalies(spark, data_dir).where("masked").select("series_id", "ds", "masked")
+    flags = residual_outlier_flags(spark, data_dir).select("series_id", "ds", (F.col("outlier_pred") == 1).alias("flagged"))
+    rows = flags.join(marks, ["series_id", "ds"], "left").join(metric, "series_id", "left")
+    caught = F.count_if(F.col("flagged") & F.col("masked"))
+    flagged, marked = F.count_if("flagged"), F.count_if("masked")
+    return rows.groupBy("metric").agg(
+        F.count("*").alias("points"), flagged.alias("flagged_cnt"), marked.alias("marked_cnt"), caught.alias("caught_cnt"),
+        F.try_divide(caught, flagged).alias("precision"), F.try_divide(caught, marked).alias("recall"))
+
+
 def dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     feats = residual_features(spark, data_dir)

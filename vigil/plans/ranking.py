@@ -94,6 +94,13 @@ def rank_change_between_days(spark: SparkSession, data_dir: str, min_query: int
     return ex.rank_change_between_days(ex.keyword_sku_rank(_stats(spark, data_dir), min_query, k))
 
 
+def ranking_dropouts(spark: SparkSession, data_dir: str, min_query: int = 1000, k: int = 500) -> DataFrame:
+    """Products that fell out of a keyword's ranking since the day before."""
+    stats = _stats(spark, data_dir)
+    days = read_table(spark, data_dir, "search_log").select("dt")
+    return ex.ranking_dropouts(stats, ex.keyword_sku_rank(stats, min_query, k), days, min_query)
+
+
 def ranking_history_summary(spark: SparkSession, data_dir: str, min_query: int = 1000, k: int = 500) -> DataFrame:
     return ex.ranking_history_summary(ex.keyword_sku_rank(_stats(spark, data_dir), min_query, k))
 

@@ -125,6 +125,23 @@ FROM r cur LEFT JOIN r prev
  AND CAST(prev.dt AS DATE) = CAST(cur.dt AS DATE) - INTERVAL 1 DAY
 """
 
+RANKING_DROPOUTS_SQL = f"""
+WITH r AS ({KEYWORD_SKU_RANK_BODY}), g AS ({EXPOSURE_STATS_SQL}),
+days AS (SELECT DISTINCT dt, TRY_CAST(dt AS DATE) AS d FROM search_log),
+pairs AS (SELECT n.dt, p.dt AS prev FROM days n JOIN days p ON p.d = n.d - INTERVAL 1 DAY),
+gone AS (
+    SELECT pairs.dt, r.query, r.sku, r.query_sku_rank AS before_rank,
+           COALESCE((SELECT SUM(expo_cnt) FROM g WHERE g.dt = pairs.dt AND g.query = r.query
+                     AND g.sku IS NOT DISTINCT FROM r.sku), 0) AS expo_cnt,
+           COALESCE((SELECT SUM(expo_cnt) FROM g WHERE g.dt = pairs.dt AND g.query = r.query), 0) AS query_expo
+    FROM r JOIN pairs ON r.dt = pairs.prev
+    WHERE NOT EXISTS (SELECT 1 FROM r t WHERE t.dt = pairs.dt AND t.query = r.query AND t.sku IS NOT DISTINCT FROM r.sku)
+)
+SELECT *, CASE WHEN query_expo <= {{min_query}} THEN 'keyword_below_floor' WHEN expo_cnt = 0 THEN 'not_shown'
+               WHEN expo_cnt = 1 THEN 'shown_once' ELSE 'outranked' END AS reason
+FROM gone
+"""
+
 RANKING_HISTORY_SUMMARY_SQL = f"""
 WITH r AS ({KEYWORD_SKU_RANK_BODY})
 SELECT query, sku, COUNT(*) AS days_ranked, MIN(query_sku_rank) AS best_rank,
