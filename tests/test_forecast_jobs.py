@@ -166,3 +166,18 @@ def test_outlier_flags_are_compared_with_marked_times(spark, sf001):
     found = M.outlier_flag_review(spark, sf001).collect()
     assert sum(r["flagged_cnt"] for r in found) == len(flags) and sum(r["caught_cnt"] for r in found) == len(flags & marked)
     assert sum(r["points"] for r in found) == M.residual_outlier_flags(spark, sf001).count()
+
+
+def test_components_add_up_to_the_forecast(spark, sf001):
+    rows = FP.forecast_components(spark, sf001).where("yhat is not null").collect()
+    assert rows and all(math.isclose(r["trend"] + r["seasonal"] + r["holidays"], r["yhat"], abs_tol=1e-6 * (1 + abs(r["yhat"]))) for r in rows)
+
+
+def test_triage_is_summed_up_and_routed_by_status(spark, sf001):
+    triage = {r["series_id"]: r["route"] for r in M.monitor_triage(spark, sf001).collect()}
+    assert sum(r["series_cnt"] for r in M.triage_summary(spark, sf001).collect()) == len(triage)
+    due = sorted(s for s, route in triage.items() if route == "forecast")
+    models = spark.createDataFrame(list(zip(due, ["offline", "started", "load", "online"])), "series_id string, status string")
+    known = {r["series_id"]: r["status"] for r in models.collect()}
+    found = {r["series_id"]: r["action"] for r in M.route_series_by_model_status(spark, sf001, models).collect()}
+    assert found == {s: "train" if known.get(s, "offline") == "offline" else "score" for s in due}
