@@ -127,11 +127,27 @@ def keyword_sku_rank(stats: DataFrame, min_query: int = 1000, k: int = 500) -> D
     )
 
 
+def rank_all_skus(stats: DataFrame, out: str) -> DataFrame:
+    """``rank_skus`` without a cut, for keywords with any number of products.
+
+    Products that tie share a rank, so only the distinct (count, mean
+    position) pairs of a keyword are put in order, each with its number of
+    products; a keyword's long tail has few of them.
+    """
+    mean = F.coalesce("sku_avg_index", F.lit(float("-inf")))  # a NULL mean position sorts first
+    stats = stats.withColumn("_mean", mean)
+    place = ["dt", "query", "expo_cnt", "_mean"]
+    order = Window.partitionBy("dt", "query").orderBy(F.col("expo_cnt").desc(), F.col("_mean"))
+    ahead = F.sum("_tied").over(order) - F.col("_tied")
+    ranks = stats.groupBy(*place).agg(F.count("*").alias("_tied")).select(*place, (ahead + 1).cast("int").alias(out))
+    return stats.join(ranks, place).drop("_mean")
+
+
 def share_report(stats: DataFrame) -> DataFrame:
     """Share report rows: every (keyword, product) seen more than once, with
     its share of all the keyword's valid impressions and its rank."""
     kept = min_support(stats, 1, None)
-    return rank_skus(kept, out="query_rank").select(
+    return rank_all_skus(kept, "query_rank").select(
         "query",
         "sku",
         "expo_cnt",

@@ -247,7 +247,7 @@ def monitor(
     actual = forecast.join(clean, ["series_id", "ds"])
     feats = D.residual_features(actual.select("series_id", "ds", "y", "yhat")).checkpoint()
     eps = D.adaptive_eps(feats)
-    flags = D.outlier_flags(feats, eps)
+    flags = D.latest_outlier_flags(feats, eps)
     newest = clean.groupBy("series_id").agg(F.max("ds").alias("ds"))
     latest = (
         newest.join(feats.drop("y"), ["series_id", "ds"])

@@ -204,12 +204,18 @@ def residual_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.residual_features(_forecast(spark, data_dir))
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual features, computed once: the density operators read them many times."""
+    ensure_checkpoint_dir(spark)
+    return residual_features(spark, data_dir).checkpoint()
+
+
 def adaptive_eps(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.adaptive_eps(residual_features(spark, data_dir))
 
 
 def residual_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = residual_features(spark, data_dir)
+    feats = _stored_features(spark, data_dir)
     return D.outlier_flags(feats, D.adaptive_eps(feats))
 
 
@@ -227,19 +233,16 @@ def outlier_flag_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    feats = residual_features(spark, data_dir)
+    feats = _stored_features(spark, data_dir)
     return D.dbscan_labels(feats, D.adaptive_eps(feats))
 
 
 def latest_point_outlier_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = residual_features(spark, data_dir)
+    feats = _stored_features(spark, data_dir)
     eps = D.adaptive_eps(feats)
-    flags = D.outlier_flags(feats, eps)
-    latest = feats.groupBy("series_id").agg(F.max("ds").alias("ds"))
+    flags = D.latest_outlier_flags(feats, eps)
     return (
-        latest.join(feats, ["series_id", "ds"])
-        .join(flags.select("series_id", "ds", "outlier_pred"), ["series_id", "ds"])
+        feats.join(flags.select("series_id", "ds", "outlier_pred"), ["series_id", "ds"])
         .join(eps.select("series_id", "eps"), "series_id")
         .select("series_id", "ds", "y", "yhat", "y1", "delta2", "eps", "outlier_pred")
     )
