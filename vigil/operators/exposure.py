@@ -132,14 +132,15 @@ def rank_all_skus(stats: DataFrame, out: str) -> DataFrame:
 
     Products that tie share a rank, so only the distinct (count, mean
     position) pairs of a keyword are put in order, each with its number of
-    products; a keyword's long tail has few of them.
+    products; a keyword's long tail has few of them. Grouping by the keyword's
+    total as well changes no group, but lets both branches share one log scan.
     """
     mean = F.coalesce("sku_avg_index", F.lit(float("-inf")))  # a NULL mean position sorts first
     stats = stats.withColumn("_mean", mean)
     place = ["dt", "query", "expo_cnt", "_mean"]
     order = Window.partitionBy("dt", "query").orderBy(F.col("expo_cnt").desc(), F.col("_mean"))
     ahead = F.sum("_tied").over(order) - F.col("_tied")
-    ranks = stats.groupBy(*place).agg(F.count("*").alias("_tied")).select(*place, (ahead + 1).cast("int").alias(out))
+    ranks = stats.groupBy(*place, "query_expo").agg(F.count("*").alias("_tied")).select(*place, (ahead + 1).cast("int").alias(out))
     return stats.join(ranks, place).drop("_mean")
 
 
