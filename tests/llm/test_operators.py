@@ -161,6 +161,15 @@ def test_contaminated_documents_are_found(spark):
     assert decontamination.contaminated(docs_of(spark, texts), items.where("false")).count() == 0
 
 
+def test_items_with_a_short_last_sentence_are_found_among_junk():
+    item = "The old mill of Lutz grinds its corn with water from the river Zub. Why is that so?\nSlow."
+    index = decontamination.ItemIndex([(1, item), (2, "Another made up question about nothing at all? It has no answer in any book.")])
+    assert [len(p.split()) >= decontamination.PART_WORDS for p in decontamination.split_item(item)] == [True, True]
+    for text in (item, item + "&&& more", item + "more", "junk" + item, f"«{item}»…", item.replace("?", " ?")):
+        assert list(index.matches(f"before {text} after".encode(), 0.5, 0.5)) == [0]
+    assert not index.matches(item[:40].encode(), 0.5, 0.5)
+
+
 def test_severity_rises_with_marked_words(spark):
     rng = np.random.default_rng(7)
     bad = ["badword", "worseword", "worstword", "vileword"]  # stand for insults

@@ -11,21 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from vigil.llm.words import shingles, word_hashes
+from vigil.llm.words import bare_word_hashes, shingles
 
 K1, B = 1.2, 0.75
 POSTING_BLOCKS = 64
 COMMON_SHARE = 0.1
 ITEM_BLOCK = 5_000
+PART_WORDS = 8  # six runs of three words, of which one changed word breaks three
 
 
 def split_item(text: str) -> tuple[str, str]:
-    """Question and answer: the last sentence answers; a lone one is halved."""
-    ends = [m.end() for m in re.finditer(r"[.!?:]\s+|\n+", text.strip())]
-    if ends:
-        return text.strip()[: ends[-1]], text.strip()[ends[-1] :]
+    """Question and answer: the last sentence answers; a lone one is halved.
+
+    Where a part would be under ``PART_WORDS``, the split moves, so that one
+    changed word can't hide the part.
+    """
     words = text.split()
-    return " ".join(words[: len(words) // 2]), " ".join(words[len(words) // 2 :])
+    ends = [m.end() for m in re.finditer(r"[.!?:]\s+|\n+", text.strip())]
+    at = len(text.strip()[: ends[-1]].split()) if ends else len(words) // 2
+    least = min(PART_WORDS, len(words) // 2)
+    at = min(max(at, least), len(words) - least)
+    return " ".join(words[:at]), " ".join(words[at:])
 
 
 def _language_key(text: str) -> str:
@@ -42,7 +48,7 @@ class ItemIndex:
     """
 
     def __init__(self, items: list[tuple[object, str]]):
-        words = [word_hashes(text.encode()) for _, text in items]
+        words = [bare_word_hashes(text.encode()) for _, text in items]
         keep = [i for i, w in enumerate(words) if len(w)]
         self.ids, words = [items[i][0] for i in keep], [words[i] for i in keep]
         self.longest = max(map(len, words), default=1)
@@ -71,8 +77,8 @@ class ItemIndex:
 
     @staticmethod
     def _part(text: str) -> tuple[int, np.ndarray]:
-        words = word_hashes(text.encode())
-        n = min(3, len(words))
+        words = bare_word_hashes(text.encode())
+        n = 3 if len(words) >= PART_WORDS else min(2, len(words))
         return n, np.unique(shingles(words, n))
 
     def search(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
@@ -90,7 +96,7 @@ class ItemIndex:
         reach the threshold, then if its terms' largest weights in one block
         of items do; only then are its postings read.
         """
-        words, found = word_hashes(text), {}
+        words, found = bare_word_hashes(text), {}
         if not len(words) or not len(self.terms):
             return found
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
@@ -133,8 +139,9 @@ def contaminated(
     overlap by half, so an item lies whole in one of them. A passage queries
     the index; an item at or above ``threshold`` of its own full score is
     reported if at least ``overlap`` of the three-word runs of its question
-    and of its answer stand in the passage. Nothing is shuffled: test items
-    are sent out in blocks of bounded size.
+    and of its answer stand in the passage; parts under ``PART_WORDS`` words
+    count runs of two. Punctuation at the edges of words doesn't matter.
+    Nothing is shuffled: test items are sent out in blocks of bounded size.
 
     Returns ``id_col, item_id, score, question_overlap, answer_overlap,
     first_word``, one row for each document row and item. Null and blank texts

@@ -6,12 +6,19 @@ feed, vertical tab, form feed and carriage return; only A-Z are lower-cased.
 
 from __future__ import annotations
 
+import re
+import string
+
 import numpy as np
 
 _seed = np.random.default_rng(20240)
 _BYTE_CODE = _seed.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_CODE[65:91] = _BYTE_CODE[97:123]  # A-Z hash like a-z
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+# the same beyond ASCII: Latin, general, ideographic and full-width punctuation
+_WIDE_MARK = re.compile(
+    rb"\xc2[\xa1\xa7\xab\xb6\xb7\xbb\xbf]|\xe2\x80[\x90-\xbf]|\xe3\x80[\x81-\x83\x88-\x91]|\xef\xbc[\x81-\x8f\x9a-\x9f]")
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _WORD_FACTOR = _seed.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -56,6 +63,20 @@ def word_hashes(text: bytes, starts: np.ndarray | None = None, ends: np.ndarray
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def bare_word_hashes(text: bytes) -> np.ndarray:
+    """Hashes of the words without punctuation at their edges; a word of nothing else stays whole."""
+    if not text.isascii():
+        text = _WIDE_MARK.sub(lambda m: b"." * len(m[0]), text)
+    starts, ends = word_spans(text)
+    inner = np.flatnonzero(~_IS_MARK[np.frombuffer(text, np.uint8)])
+    if not len(starts) or not len(inner):
+        return word_hashes(text, starts, ends)
+    first = inner[np.minimum(np.searchsorted(inner, starts), len(inner) - 1)]
+    last = inner[np.maximum(np.searchsorted(inner, ends) - 1, 0)] + 1
+    bare = (first >= starts) & (first < ends)
+    return word_hashes(text, np.where(bare, first, starts), np.where(bare, last, ends))
+
+
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every run of ``n`` words; a shorter text is one run."""
     if not len(hashes):
