@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from vigil.llm import chat, decontamination, html_text, likelihood, packing, quality, secrets, spotsigs, toxicity, words
 from vigil.llm.components import connected_components
@@ -124,10 +125,11 @@ def test_html_shows_what_a_page_shows(spark):
 
 def test_packing_places_every_token_once(spark):
     rng = np.random.default_rng(4)
-    texts = [*ODD, *(prose(rng, int(n)) for n in rng.integers(1, 900, 120)), *["same text again"] * 40]
+    texts = [*ODD, *(prose(rng, int(n)) for n in rng.integers(1, 900, 120)), *["same text again"] * 40,
+             "one<|endoftext|> two", "a" + " " * 1_100_000 + "b"]
     path = packing.tokenizer_file()
-    encoder = packing.byte_level_encoder(path)
-    ids = {i: np.array([*encoder.encode_ordinary(t or ""), packing.END_ID], "<u4") for i, t in enumerate(texts)}
+    encoder = Tokenizer.from_file(path)
+    ids = {i: np.array([*encoder.encode(t or "").ids, packing.END_ID], "<u4") for i, t in enumerate(texts)}
     found = packing.pack_documents(docs_of(spark, texts).withColumn("length", F.lit("x")), path, window=512).toPandas()
     for doc, part in found.groupby("doc_id"):
         part = part.sort_values("start")

@@ -8,10 +8,12 @@ what rounding leaves over is packed greedily.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,27 +29,55 @@ DEPTH = 6
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_level_encoder(path: str):
-    """A byte-level BPE from a file of base64 tokens and their ranks.
+LONG_SPACE = 100_000  # characters; the fast encoder fails on a run of a million
 
-    No string in a text is special: all of it is encoded as ordinary text.
+
+class ByteLevelEncoder:
+    """A byte-level BPE from a ``tokenizers`` JSON file.
+
+    The fast encoder gives the same ids as ``tokenizers`` for ordinary text. It
+    knows no special tokens and fails on very long white space, so texts with
+    either go to ``tokenizers`` itself.
     """
-    import tiktoken
 
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        special = [token["content"] for token in spec["added_tokens"]]
+        # the file writes each byte as one printable character
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in plain} | {
+            chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+        ranks = {bytes(map(byte_of.get, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.path = path
+
+    @cached_property
+    def full(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
+    def encode(self, text: str) -> np.ndarray:
+        long_space = len(text) >= LONG_SPACE and any(
+            m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text))
+        if long_space or self.special.search(text):
+            return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.fast.encode_to_numpy(text).astype("<u4")
 
 
 def token_windows(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, window: int) -> DataFrame:
     """Per document: its token count, the end id included, and each window's CRC."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = byte_level_encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
+        encoder, end = ByteLevelEncoder(tokenizer), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             tokens, sums = [], []
             for text in batch.column(1):
-                ids = encoder.encode_to_numpy(text.as_py() or "").astype("<u4").tobytes() + end
+                ids = encoder.encode(text.as_py() or "").tobytes() + end
                 tokens.append(len(ids) // 4)
                 sums.append([zlib.crc32(ids[i : i + 4 * window]) for i in range(0, len(ids), 4 * window)])
             yield pa.RecordBatch.from_arrays(
@@ -153,8 +183,8 @@ def pack_documents(
 ) -> DataFrame:
     """Pack every document's tokens into sequences of at most ``window``.
 
-    ``tokenizer`` is the path of a byte-level BPE rank file that every executor
-    can open. A document is cut at multiples of the window; its last piece shares
+    ``tokenizer`` is the path of a byte-level BPE in a ``tokenizers`` JSON file
+    that every executor can open. A document is cut at multiples of the window; its last piece shares
     a sequence with other last pieces. The driver sees only the histogram of
     lengths, at most ``window`` numbers. A piece's place follows from its rank
     among pieces of its length, and ranks are counted in bounded groups, so a
@@ -193,7 +223,7 @@ def pack_documents(
         F.expr("at + (rank - low) % many * length").alias("offset"))
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
