@@ -99,6 +99,14 @@ def test_secrets_are_linked_only_in_company(spark):
     assert [masked[i]["text"] for i in (2, 5, 6, 9)] == ["[REDACTED]", "[REDACTED] [REDACTED]", "user=anna", None]
 
 
+def test_account_names_may_have_a_prefix():
+    for name in ("DB_USER", "AZURE_CLIENT_ID", "AWS_ACCESS_KEY_ID", "user"):  # made-up environment files
+        text = f"{name}=anna\nDB_PASS=9aZk3Lq8Xw2Pf7Tn5Rv1\nMODE=test"
+        kinds = [kind for _, _, kind in secrets.linked_spans(text, secrets.base_spans(text))]
+        assert kinds == ["identifier", "secret"] and "9aZk3" not in secrets.redact(text)
+    assert secrets.redact("superuser=anna DB_PASS=9aZk3Lq8Xw2Pf7Tn5Rv1").startswith("superuser=anna DB")
+
+
 def test_spot_fingerprints(spark):
     text = "the quick brown fox is on a hill with many green trees and the small river"
     assert spotsigs.fingerprint(text.encode()) == spotsigs.fingerprint(text.upper().encode())
