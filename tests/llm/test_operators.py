@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from vigil.llm import chat, decontamination, html_text, likelihood, packing, quality, secrets, spotsigs, toxicity, words
@@ -197,13 +198,25 @@ def test_severity_rises_with_marked_words(spark):
 
 
 def test_lattice_sums_over_all_segmentations():
-    lattice = load_lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    lattice, model = load_lattice(path), SentencePieceProcessor(model_file=path)
+    usable = {
+        p.replace("▁", " ").encode() for i in range(model.get_piece_size())
+        if (p := model.id_to_piece(i)) == p.lower() and "▁" not in p[1:] and not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    assert usable <= set(lattice.pieces)
     log = {p: math.exp(v) for p, v in zip(lattice.pieces, lattice.log)}
-    for word in (b"thereon", "ción".encode(), b"xq"):
+    longest = sorted((p.strip() for p in usable if p.strip().isalpha()), key=len)[-20:]
+    tried = [b"thereon", "ción".encode(), b"xq", *longest, *(b"un" + p + b"xq" for p in longest)]
+    found = lattice.words(b" ".join(tried))
+    uses = np.zeros(len(lattice.pieces))
+    lattice.words(b" ".join(tried), uses)
+    sizes = np.array([len(p.strip(b" ")) for p in lattice.pieces])
+    assert (uses * sizes).sum() == pytest.approx(sum(map(len, tried)), rel=1e-4)
+    for word, score in zip(tried, found):
         total = [log[b" "]] + [0.0] * len(word)
         for j in range(1, len(word) + 1):
             total[j] = log.get(b" " + word[:j], 0) + sum(total[i] * log.get(word[i:j], 0) for i in range(j))
-        assert lattice.words(word)[0] == pytest.approx(math.log(total[-1]) + lattice.stop, rel=1e-5)
+        assert score == pytest.approx(math.log(total[-1]) + lattice.stop, rel=1e-5)
 
 
 def test_likelihood_counts_and_base(spark):
