@@ -160,6 +160,22 @@ def test_backfill_knows_only_what_had_arrived(spark, sf001):
     assert all(r["ds"] is None or r["ds"].date() <= r["as_of"] for r in got)
 
 
+def test_backfill_covers_every_day_since_the_first_row(spark, sf001, monkeypatch):
+    def judge(points, cfg, *_):  # names who would be judged, without training
+        known = points.select("series_id").distinct()
+        return known.select("series_id", *[F.lit("x").alias(c) for c in FP.VERDICT_COLUMNS if c != "series_id"]), None
+
+    monkeypatch.setattr(FP, "monitor", judge)
+    monkeypatch.setattr(FP, "REPLAY_DAYS", 100)
+    rows = S.parse_points(spark.read.parquet(f"{sf001}/metric_points.parquet")).where("ds is not null")
+    since = {r[0]: r[1] for r in rows.groupBy("series_id").agg(F.to_date(F.min("loaded_at"))).collect()}
+    newest = rows.agg(F.to_date(F.max("ds"))).first()[0]
+    got = FP.monitor_verdict_backfill(spark, sf001).groupBy("series_id").agg(
+        F.min("as_of"), F.max("as_of"), F.count("*"), F.countDistinct("as_of")).collect()
+    assert {tuple(r) for r in got} == {
+        (s, day, newest, n, n) for s, day in since.items() if (n := (newest - day).days + 1) > 0}
+
+
 def test_outlier_flags_are_compared_with_marked_times(spark, sf001):
     flags = {(r["series_id"], r["ds"]) for r in M.residual_outlier_flags(spark, sf001).where("outlier_pred = 1").collect()}
     marked = {(r["series_id"], r["ds"]) for r in M.mask_known_anomalies(spark, sf001).where("masked").collect()}

@@ -21,6 +21,7 @@ from vigil.session import ensure_checkpoint_dir, fresh_dir
 from vigil.sources import sinks
 from vigil.sources.tables import read_table
 
+REPLAY_DAYS = 30  # days that one job replays; each holds a copy of the points known by then
 DEFAULT_SETTING = {**FC.GRID[0], **FC.DEFAULT_SCALES}
 
 
@@ -285,15 +286,29 @@ def monitor_verdict_backfill(
     """The monitor's verdict for each past day, as it could have been given then.
 
     A replay knows the rows that had arrived by the end of its day, corrections
-    included, and the bad times marked by then. All replays of all series run
-    as one keyed job, and each trains its own model, so the cost grows with
-    the number of days. Any range can be replayed; the default is the week
-    that ends with the newest observation.
+    included, and the bad times marked by then. Each trains its own model, so
+    the cost grows with the number of days. Days are replayed from the first
+    on which a row arrived to the newest observation, unless a range is given.
+    ``REPLAY_DAYS`` of them at a time run as one keyed job over all series,
+    whose verdicts are written before the next begins.
     """
     parsed = S.parse_points(read_table(spark, data_dir, "metric_points")).where("ds is not null")
-    newest = _dt.date.fromisoformat(last_day) if last_day else parsed.agg(F.to_date(F.max("ds"))).first()[0]
-    end = newest or _dt.date.today()
-    first = _dt.date.fromisoformat(first_day) if first_day else end - _dt.timedelta(days=6)
+    oldest, newest = parsed.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("ds"))).first()
+    end = _dt.date.fromisoformat(last_day) if last_day else newest or _dt.date.today()
+    first = _dt.date.fromisoformat(first_day) if first_day else min(oldest or end, end)
+    folder = fresh_dir(spark, "verdicts")
+    starts = [first + _dt.timedelta(days=n) for n in range(0, max(1, (end - first).days + 1), REPLAY_DAYS)]
+    paths = [f"{folder}/{start}" for start in starts]
+    for start, path in zip(starts, paths):
+        last = min(end, start + _dt.timedelta(days=REPLAY_DAYS - 1))
+        _replay(spark, data_dir, parsed, start, last, tune).write.parquet(path)
+    return spark.read.parquet(*paths)
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, parsed: DataFrame, first: _dt.date, end: _dt.date, tune: bool
+) -> DataFrame:
+    """The verdicts of every day from ``first`` to ``end``, as one keyed job."""
 
     def replays(rows: DataFrame, known_at: str) -> DataFrame:
         """Each row once for every replay that knew it; the replay joins the series key."""
