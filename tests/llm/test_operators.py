@@ -132,6 +132,19 @@ def test_html_shows_what_a_page_shows(spark):
     assert found[0] == found[1] == found[4] == "" and found[3] == "deep"
 
 
+def test_html_keeps_what_only_other_media_hide():
+    page = "<style>.big{display:none} @media print{.menu{display:none}} @media (max-width:600px){.wide{display:none}} .ad{color:red;display:none}</style>"
+    page += "<style media=print>.note{display:none}</style><style>@media screen and (min-width: 40em){.small{display:none} .big{display:block}}</style>"
+    page += "".join(f"<p class={c}>{c}</p>" for c in ("menu", "wide", "ad", "note", "small", "big", "end"))
+    assert html_text.render(page).split() == ["menu", "wide", "note", "big", "end"]
+
+
+def test_html_shows_text_of_formulas_and_drawings():
+    page = """Area <math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>tex</annotation></semantics></math>
+      <svg><title>no</title><defs/><path d="M0 0"/><g><text x=1>North <tspan>pole</tspan></text><text>South</text></g>no</svg>end"""
+    assert html_text.render(page) == "Area a=2 North pole South end"
+
+
 def test_packing_places_every_token_once(spark):
     rng = np.random.default_rng(4)
     texts = [*ODD, *(prose(rng, int(n)) for n in rng.integers(1, 900, 120)), *["same text again"] * 40,

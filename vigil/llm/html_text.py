@@ -15,12 +15,18 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|[^<]+|<""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-HIDING_RULE = re.compile(r"([^{}]+)\{[^{}]*(?:display\s*:\s*none|visibility\s*:\s*hidden)[^{}]*\}", re.IGNORECASE)
+STYLE = re.compile(r"<style([^>]*)>(.*?)</style", re.DOTALL | re.IGNORECASE)
+DISPLAY = re.compile(r"\s*(display|visibility)\s*:\s*([\w-]+)", re.IGNORECASE)
+CSS_PART = re.compile(r"([^{};]*)([{};])")
+LENGTH = re.compile(r"\(\s*(min|max)-(width|height)\s*:\s*([\d.]+)(px|r?em)\s*\)")
+SCREEN = {"width": 1280, "height": 720}  # pixels of a normal screen
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 UNSEEN = {"head", "script", "style", "template", "title", "noscript", "iframe", "noembed", "noframes", "datalist", "object",
-          "svg", "math", "audio", "video", "canvas"}
+          "audio", "video", "canvas",
+          # parts of drawings and formulas that are only referred to, or describe the rest
+          "defs", "symbol", "clippath", "mask", "marker", "pattern", "desc", "metadata", "annotation", "annotation-xml"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCK = SPACED | {
     "html", "body", "address", "article", "aside", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer", "form",
@@ -73,6 +79,8 @@ def build_tree(source: str) -> Element:
             attributes = {k.lower(): html.unescape((v or "").strip("\"'")) for k, v in ATTRIBUTE.findall(m[3])} if m[3] else {}
             element = Element(tag, attributes)
             stack[-1].children.append(element)
+            if m[3].endswith("/") and any(e.tag in ("svg", "math") for e in stack):
+                continue  # only there does a slash end an element
             if tag in RAW:
                 close = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(source, at)
                 element.children.append(source[at : close.start() if close else len(source)])
@@ -82,11 +90,45 @@ def build_tree(source: str) -> Element:
     return root
 
 
+def on_screen(media: str) -> bool:
+    """Whether a media query list surely applies to a normal screen."""
+    for query in media.lower().split(",") if media.strip() else ["all"]:
+        negated = re.match(r"\s*not\s+(?!\()", query)
+        rest = re.sub(r"^\s*(not|only)\s+(?!\()", "", query)
+        sizes = []
+        for end, side, number, unit in LENGTH.findall(rest):
+            room = SCREEN[side] - float(number) * (1 if unit == "px" else 16)
+            sizes.append(room >= 0 if end == "min" else room <= 0)
+        words = re.sub(r"\band\b", " ", LENGTH.sub(" ", rest)).split()
+        applies = all(sizes) and not {"print", "speech"} & set(words)
+        if set(words) <= {"all", "screen", "print", "speech"} and applies != bool(negated):
+            return True
+    return False
+
+
 def hidden_selectors(source: str) -> set[str]:
-    """Simple selectors (``tag``, ``.class``, ``#id``) that the page's style sheets hide."""
-    sheets = re.findall(r"<style[^>]*>(.*?)</style", source, re.DOTALL | re.IGNORECASE) if "<style" in source else []
-    rules = [rule for sheet in sheets for rule in HIDING_RULE.findall(sheet)]
-    return {s.strip() for rule in rules for s in rule.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)}
+    """Simple selectors (``tag``, ``.class``, ``#id``) that the page's style sheets hide on a screen."""
+    hidden = set()
+    for attributes, sheet in STYLE.findall(source) if "<style" in source.lower() else []:
+        media = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}.get("media", "")
+        blocks = [("", on_screen(media))]  # open blocks: selectors, and whether their rules apply
+        for text, mark in CSS_PART.findall(re.sub(r"/\*.*?(?:\*/|$)|<!--|-->", "", sheet, flags=re.DOTALL) + "}"):
+            if mark == "{":
+                rule, applies = re.match(r"\s*(@[\w-]+)?(.*)", text, re.DOTALL), blocks[-1][1]
+                kind = (rule[1] or "").lower()
+                if kind == "@media":
+                    applies = applies and on_screen(rule[2])
+                elif kind:
+                    applies = applies and kind in ("@supports", "@layer")
+                blocks.append(("" if kind or blocks[-1][0] else text, applies))
+                continue
+            selectors, applies = blocks[-1]
+            if applies and (rule := DISPLAY.match(text)):  # a later rule may show again what an earlier one hid
+                named = {(rule[1].lower(), s.strip()) for s in selectors.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)}
+                hidden = hidden | named if rule[2].lower() in ("none", "hidden") else hidden - named
+            if mark == "}" and len(blocks) > 1:
+                blocks.pop()
+    return {selector for _, selector in hidden}
 
 
 class Renderer:
@@ -148,11 +190,25 @@ class Renderer:
                     self.separate(e)
                     self.table(e)
                     self.separate(e)
+                elif e.tag == "svg":
+                    todo += [(c, keep, False) for c in reversed(self.drawn(e))]
                 else:
                     self.open(e)
                     todo.append((e, keep, True))
                     todo += [(c, keep or e.tag in ("pre", "textarea"), False) for c in reversed(e.children)]
 
+    def drawn(self, svg: Element) -> list:
+        """What a drawing shows as text: its text elements and embedded HTML, set apart by spaces."""
+        found, todo = [], list(reversed(svg.children))
+        while todo:
+            x = todo.pop()
+            if isinstance(x, Element) and self.visible(x):
+                if x.tag in ("text", "foreignobject"):
+                    found += [" ", x, " "]
+                else:
+                    todo += reversed(x.children)
+        return found
+
     def open(self, e: Element) -> None:
         if e.tag not in BLOCK:
             return
