@@ -115,6 +115,8 @@ class Lattice:
                 hashes = mix(part(j - SHORT - 1, j - 1, slice(n)))
                 stems.append(np.flatnonzero(self.stems[hashes >> np.uint64(64 - SLOTS)]))
             for i in range(max(0, j - self.longest), j - SHORT):
+                if not len(stems[i]):
+                    continue
                 rows = stems[i][: np.searchsorted(stems[i], n)]
                 hashes = part(i, j, rows)
                 for before, pieces in [(i, self._find(hashes))] + (
