@@ -116,7 +116,9 @@ def _align(ids_a: list[np.ndarray], ids_b: list[np.ndarray], sizes: tuple, names
     closes = last[: len(a)] == np.arange(len(a))
     group_of = np.cumsum(closes) - closes  # a last token's group
     text = _join_ids([a, b], [group_of[last[: len(a)]], group_of[last[len(a) :]]], names)
-    ends = np.union1d(ends_a, ends_b)  # one link ends at each
+    is_end = np.zeros(ends_a[-1] + 1, bool)
+    is_end[ends_a] = is_end[ends_b] = True
+    ends = np.flatnonzero(is_end)  # one link ends at each
     pairs = a[np.searchsorted(ends_a, ends)] * len(sizes[1]) + b[np.searchsorted(ends_b, ends)]
     stop_a = np.cumsum([len(i) for i in ids_a])
     stop_b = np.cumsum([len(i) for i in ids_b])
