@@ -4,10 +4,12 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import normalize
+from vigil.operators import config as C
 from vigil.operators import forecast as FC
 from vigil.operators import forecast_model as fm
 from vigil.operators import series as S
@@ -76,7 +78,7 @@ def test_settings_share_one_design_and_rescale(spark):
     assert model["converged"] and np.allclose(fm.predict_series(model, ns, [None] * 200), alone)
     old = {**model, "seasonal": fm.full_seasonal_beta(model), "hol_beta": np.zeros(0)}
     longer = fm.Design(np.arange(300.0) * fm.NS_PER_DAY, np.full(300, 90.0), [None] * 300, old)
-    theta, _, _ = longer.start_from(old, model["mask"])
+    theta, _ = longer.start_from(old)
     at = ns / longer.span
     moved = fm.trend_design(at, longer.cps) @ theta * longer.y_scale
     assert np.allclose(moved, fm.trend_design(ns / design.span, design.cps) @ model["theta"] * design.y_scale)
@@ -154,26 +156,47 @@ def test_approximate_threshold_lies_between_neighbouring_percentiles(spark, leve
         assert low - 1e-9 <= found[s] <= high + 1e-9
 
 
-def test_backfill_knows_only_what_had_arrived(spark, sf001):
-    got = FP.monitor_verdict_backfill(spark, sf001, first_day="2026-05-04", last_day="2026-05-05", tune=False).collect()
-    assert {str(r["as_of"]) for r in got} == {"2026-05-04", "2026-05-05"}
-    assert all(r["ds"] is None or r["ds"].date() <= r["as_of"] for r in got)
+@pytest.fixture(scope="module")
+def replayed(spark, sf001):
+    return FP.monitor_verdict_backfill(spark, sf001, tune=False).toPandas()
 
 
-def test_backfill_covers_every_day_since_the_first_row(spark, sf001, monkeypatch):
-    def judge(points, cfg, *_):  # names who would be judged, without training
-        known = points.select("series_id").distinct()
-        return known.select("series_id", *[F.lit("x").alias(c) for c in FP.VERDICT_COLUMNS if c != "series_id"]), None
-
-    monkeypatch.setattr(FP, "monitor", judge)
-    monkeypatch.setattr(FP, "REPLAY_DAYS", 100)
+def test_backfill_covers_every_day_since_the_first_row(spark, sf001, replayed):
     rows = S.parse_points(spark.read.parquet(f"{sf001}/metric_points.parquet")).where("ds is not null")
-    since = {r[0]: r[1] for r in rows.groupBy("series_id").agg(F.to_date(F.min("loaded_at"))).collect()}
+    since = {r[0]: r[1] for r in rows.where("y is not null").groupBy("series_id").agg(F.to_date(F.min("loaded_at"))).collect()}
     newest = rows.agg(F.to_date(F.max("ds"))).first()[0]
-    got = FP.monitor_verdict_backfill(spark, sf001).groupBy("series_id").agg(
-        F.min("as_of"), F.max("as_of"), F.count("*"), F.countDistinct("as_of")).collect()
-    assert {tuple(r) for r in got} == {
+    got = replayed.groupby("series_id")["as_of"].agg(["min", "max", "size", "nunique"])
+    assert {tuple(r) for r in got.itertuples()} == {
         (s, day, newest, n, n) for s, day in since.items() if (n := (newest - day).days + 1) > 0}
+    assert (replayed["ds"].dt.date <= replayed["as_of"]).all()
+
+
+def test_a_replayed_day_equals_a_monitor_run_on_that_day(spark, sf001, replayed):
+    """The day on which most models were trained, and one much later that uses them."""
+    started = replayed[replayed["model_status"] == "started"]
+    first = started["as_of"].mode()[0]
+    ids = sorted(started[started["as_of"] == first]["series_id"])
+    later = first + (replayed["as_of"].max() - first) / 2
+    cfg, holidays, models = M.config(spark, sf001), FP.holidays(spark, sf001), None
+    parsed = S.parse_points(spark.read.parquet(f"{sf001}/metric_points.parquet")).where(F.col("series_id").isin(ids))
+    marks = spark.read.parquet(f"{sf001}/anomaly_times.parquet")
+    for day in (first, later):
+        known = S.resolve_points(parsed.where(F.to_date("loaded_at") <= F.lit(day)))
+        points = C.mask_known_anomalies(known, marks.where(F.to_date("marked_at") <= F.lit(day))).select("series_id", "ds", "y")
+        verdicts, new = FP.monitor(points, cfg, holidays, models, tune=False)
+        models = models or new.withColumn("status", F.lit("load"))
+        alone = {r["series_id"]: r for r in verdicts.where(F.col("series_id").isin(ids)).collect()}
+        found = {r["series_id"]: r for r in replayed[replayed["as_of"] == day].to_dict("records") if r["series_id"] in ids}
+        assert set(found) == set(alone) != set()
+        for series, row in found.items():
+            for name in FP.VERDICT_COLUMNS:
+                expected, value = alone[series][name], row[name]
+                if expected is None:
+                    assert pd.isna(value), (day, series, name)
+                elif isinstance(expected, float):
+                    assert value == pytest.approx(expected, rel=1e-6, abs=1e-9), (day, series, name)
+                else:
+                    assert value == expected, (day, series, name)
 
 
 def test_outlier_flags_are_compared_with_marked_times(spark, sf001):

@@ -38,22 +38,22 @@ PRUNE_START = 1e10
 
 # -- backtest windows -------------------------------------------------------
 
+# Spans in whole days whose initial window, in seconds, is fixed; all others take a share.
+FIXED_WINDOWS = [(0, 2, 25 * 3600.0), (10, 13, 8 * 86400.0), (369, 699, 367 * 86400.0)]
+INITIAL_SHARE, PERIOD_SHARE, HORIZON_SHARE = 1.9, 4.2, 2.2
+
+
 def backtest_windows(profile: DataFrame) -> DataFrame:
     """Initial window, step, horizon, cutoff and weight from the span."""
     span = (
         F.unix_micros(F.col("last_ds").cast("timestamp")) - F.unix_micros(F.col("first_ds").cast("timestamp"))
     ) / 1e6
     d = F.floor(span / 86400)
-    h25, d8, d367 = 25 * 3600.0, 8 * 86400.0, 367 * 86400.0
-    fixed = (
-        F.when(d.between(0, 2), F.lit(h25))
-        .when(d.between(10, 13), F.lit(d8))
-        .when(d.between(369, 699), F.lit(d367))
-    )
-    initial = F.coalesce(fixed, span / 1.9)
-    period = F.coalesce(fixed, span / 4.2)
-    horizon = F.when(fixed.isNotNull(), span - fixed).otherwise(span / 2.2)
-    weight = F.when(fixed.isNotNull(), horizon / span).otherwise(1 - 1 / 1.9)
+    fixed = F.coalesce(*[F.when(d.between(low, high), F.lit(seconds)) for low, high, seconds in FIXED_WINDOWS])
+    initial = F.coalesce(fixed, span / INITIAL_SHARE)
+    period = F.coalesce(fixed, span / PERIOD_SHARE)
+    horizon = F.when(fixed.isNotNull(), span - fixed).otherwise(span / HORIZON_SHARE)
+    weight = F.when(fixed.isNotNull(), horizon / span).otherwise(1 - 1 / INITIAL_SHARE)
     valid = horizon > 0
     horizon_us = (horizon * 1e6).cast("long")
     cutoff = F.timestamp_micros(F.unix_micros(F.col("last_ds").cast("timestamp")) - horizon_us).cast("timestamp_ntz")
@@ -69,6 +69,17 @@ def backtest_windows(profile: DataFrame) -> DataFrame:
     )
 
 
+def fold_of(first_ns: float, last_ns: float) -> tuple[float | None, float | None, float | None]:
+    """Cutoff, horizon and weight of one series, as ``backtest_windows`` gives them; times in nanoseconds."""
+    span = (last_ns - first_ns) / 1e9
+    fixed = next((seconds for low, high, seconds in FIXED_WINDOWS if low <= span // 86400 <= high), None)
+    horizon = span / HORIZON_SHARE if fixed is None else span - fixed
+    if horizon <= 0:
+        return None, None, None
+    weight = 1 - 1 / INITIAL_SHARE if fixed is None else horizon / span
+    return last_ns - math.floor(horizon * 1e6) * 1e3, horizon * 1e9, weight
+
+
 # -- holidays and spines ----------------------------------------------------
 
 def holiday_features(points: DataFrame, settings: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -134,6 +145,17 @@ def training_frame(points: DataFrame, hol: DataFrame, windows: DataFrame) -> Dat
     )
 
 
+def by_series(df: DataFrame) -> DataFrame:
+    """Deal whole series out to all tasks.
+
+    A series has few rows but takes long to fit, so partitions must not be merged
+    by their size. Grouping by series (and more) needs no further shuffle.
+    """
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, "series_id")
+
+
 PARAM_FIELDS = ["yearly", "weekly", "daily", "mode", "cps", "hps", "sps"]
 
 SCORE_SCHEMA = T.StructType([
@@ -181,7 +203,7 @@ def score_candidates(train: DataFrame, cands: list[dict]) -> DataFrame:
             for i, c in enumerate(cands)
         ])
 
-    return train.groupBy("series_id").applyInPandas(score_series, SCORE_SCHEMA)
+    return by_series(train).groupBy("series_id").applyInPandas(score_series, SCORE_SCHEMA)
 
 
 def best_candidate(scores: DataFrame) -> DataFrame:
@@ -281,16 +303,27 @@ def coordinate_path(score_of, start: dict, start_score: float | None):
     return best, score, len(known) - 1
 
 
+def search(test: fm.Backtest, start: dict | None = None, start_score: float | None = None) -> tuple[dict, float | None, int, dict]:
+    """The best setting of a series, its score, how many were tried, and its model.
+
+    ``start`` is the setting that the tuning of prior scales begins with; the
+    best of the grid unless given.
+    """
+    if start is None:
+        scores = [test.score({**DEFAULT_SCALES, **s})["score"] for s in GRID]
+        start_score, best = min((math.inf if score is None else score, i) for i, score in enumerate(scores))
+        start, start_score = GRID[best], None if start_score == math.inf else start_score
+    best, score, tried = coordinate_path(lambda p: test.score(p)["score"], {**start, **DEFAULT_SCALES}, start_score)
+    return best, score, tried, fm.at_least_level(test.design, test.fit(test.design, best))
+
+
 def _tune_group(pdf: pd.DataFrame) -> pd.DataFrame:
     ds_ns, y, hol, *fold = _arrays(pdf)
     first = pdf.iloc[0]
     start = {f: (first[f].item() if hasattr(first[f], "item") else first[f]) for f in ("yearly", "weekly", "daily", "mode")}
     start_score = None if pd.isna(first["score"]) else float(first["score"])
-
-    test = fm.Backtest(ds_ns, y, hol, *fold)
-    best, best_score, tried = coordinate_path(lambda p: test.score(p)["score"], {**start, **DEFAULT_SCALES}, start_score)
-    model = fm.fit(test.design, best)
-    row = _model_row(str(first["series_id"]), "started", {f: best[f] for f in PARAM_FIELDS}, best_score, tried,
+    best, score, tried, model = search(fm.Backtest(ds_ns, y, hol, *fold), start, start_score)
+    row = _model_row(str(first["series_id"]), "started", {f: best[f] for f in PARAM_FIELDS}, score, tried,
                      model, float(ds_ns.max()))
     return pd.DataFrame([row])
 
@@ -299,7 +332,7 @@ def coordinate_search(train: DataFrame, grid_best: DataFrame) -> DataFrame:
     """Model rows (status ``started``) after the prior-scale search, one
     grouped call per series; series run in parallel."""
     start = grid_best.select("series_id", "yearly", "weekly", "daily", "mode", "score")
-    return train.join(start, "series_id").groupBy("series_id").applyInPandas(_tune_group, MODEL_SCHEMA)
+    return by_series(train.join(start, "series_id")).groupBy("series_id").applyInPandas(_tune_group, MODEL_SCHEMA)
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -329,7 +362,7 @@ def _stored(row) -> dict:
 def fit_models(train: DataFrame, params: DataFrame) -> DataFrame:
     """One model row per row of ``params`` (``series_id`` and a setting's
     columns); a series may have any number of distinct settings."""
-    return train.join(params, "series_id").groupBy("series_id", *PARAM_FIELDS).applyInPandas(_fit_group, MODEL_SCHEMA)
+    return by_series(train.join(params, "series_id")).groupBy("series_id", *PARAM_FIELDS).applyInPandas(_fit_group, MODEL_SCHEMA)
 
 
 def refit_models(train: DataFrame, models: DataFrame) -> DataFrame:
@@ -340,7 +373,7 @@ def refit_models(train: DataFrame, models: DataFrame) -> DataFrame:
         "y_scale", "t0", "span_seconds",
         F.when(F.col("status") == "load", "online").otherwise(F.col("status")).alias("status"),
     )
-    return train.join(warm, "series_id").groupBy("series_id").applyInPandas(_fit_group, MODEL_SCHEMA)
+    return by_series(train.join(warm, "series_id")).groupBy("series_id").applyInPandas(_fit_group, MODEL_SCHEMA)
 
 
 # -- prediction in column expressions ---------------------------------------

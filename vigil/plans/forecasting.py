@@ -6,22 +6,21 @@ version; training appends a version, loading takes each series' latest.
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.columns import parse_timestamp_strict
 from vigil.operators import config as C
 from vigil.operators import density as D
 from vigil.operators import forecast as FC
+from vigil.operators import replay as R
 from vigil.operators import series as S
 from vigil.plans import monitor as M
 from vigil.session import ensure_checkpoint_dir, fresh_dir
 from vigil.sources import sinks
 from vigil.sources.tables import read_table
 
-REPLAY_DAYS = 30  # days that one job replays; each holds a copy of the points known by then
 DEFAULT_SETTING = {**FC.GRID[0], **FC.DEFAULT_SCALES}
 
 
@@ -112,6 +111,45 @@ def coordinate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.coordinate_search(train, FC.grid_search(train))
 
 
+def forecast_series_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series forecast by the one additive model with all seasons and default priors.
+
+    Its coefficients are the unique optimum of a convex problem, so the values can
+    be reproduced. All clean points are fitted, known-bad times included. A series
+    with fewer than two of them has null forecasts.
+    """
+    cfg, clean = settings(spark, data_dir), M.clean(spark, data_dir)
+    spine = FC.future_spine(M.resolved_points(spark, data_dir), cfg)
+    hol = FC.holiday_keys(FC.holiday_features(spine.select("series_id", "ds"), cfg, holidays(spark, data_dir)))
+    enough = clean.groupBy("series_id").count().where("count >= 2")
+    windows = FC.backtest_windows(S.series_profile(clean))
+    models = FC.fit_models(FC.training_frame(clean, hol, windows), default_params(enough))
+    found = FC.predict(models, spine, hol).select("series_id", "ds", "yhat")
+    return spine.join(found, ["series_id", "ds"], "left").select("series_id", "ds", "is_future", "yhat")
+
+
+def score_forecast_settings(spark: SparkSession, data_dir: str, settings: list[dict] | None = None) -> DataFrame:
+    """Training and backtest error of any forecast settings, for every series.
+
+    A setting has the switches ``yearly``, ``weekly`` and ``daily``, a ``mode`` and
+    optional prior scales ``cps`` (changepoints), ``hps`` (holidays) and ``sps``
+    (seasons); by default all 16 combinations of switches and modes are scored.
+    Errors that can't be computed, and scores that need them, are null.
+    """
+    cands = [{**FC.DEFAULT_SCALES, **c} for c in settings or FC.GRID]
+    cands = list({tuple(c[f] for f in FC.PARAM_FIELDS): c for c in cands}.values())
+    points, _, train, _ = _inputs(spark, data_dir)
+    windows = FC.backtest_windows(S.series_profile(M.clean(spark, data_dir)))
+    fold = windows.select("series_id", "cutoff", "horizon_seconds", "weight")
+    usable = train.drop("cutoff", "horizon_seconds", "weight").where("y is not null").join(fold, "series_id")
+    scored = FC.score_candidates(usable, cands).join(fold.select("series_id", F.col("weight").alias("w")), "series_id")
+    return scored.select(
+        "series_id", "yearly", "weekly", "daily", "mode", F.col("cps").alias("changepoint_prior_scale"),
+        F.col("hps").alias("holidays_prior_scale"), F.col("sps").alias("seasonality_prior_scale"), "train_mape",
+        F.col("cv_mape").alias("backtest_mape"), F.col("w").alias("weight"),
+        (F.col("w") * F.col("cv_mape") + (1 - F.col("w")) * F.col("train_mape")).alias("score"))
+
+
 # -- model table ------------------------------------------------------------
 
 def save_models(models: DataFrame, table: str) -> None:
@@ -159,8 +197,6 @@ def train_forecast_models(
 
 
 def _drop_newest(points: DataFrame, n: int) -> DataFrame:
-    from pyspark.sql import Window
-
     w = Window.partitionBy("series_id").orderBy(F.col("ds").desc())
     return points.withColumn("_r", F.row_number().over(w)).where(F.col("_r") > n).drop("_r")
 
@@ -199,10 +235,14 @@ def forecast_to_latest(spark: SparkSession, data_dir: str, table: str | None = N
 
 # -- the monitor ------------------------------------------------------------
 
-VERDICT_COLUMNS = [
-    "series_id", "ds", "y", "route", "model_status", "yhat", "y1", "delta2", "eps", "outlier_pred",
-    "cycle", "cycle_max", "rule_NoCycle", "rule_AnomalyCycle", "sen_anomaly", "status",
+VERDICT_FIELDS = [
+    ("series_id", T.StringType()), ("ds", T.TimestampNTZType()), ("y", T.DoubleType()), ("route", T.StringType()),
+    ("model_status", T.StringType()), ("yhat", T.DoubleType()), ("y1", T.DoubleType()), ("delta2", T.DoubleType()),
+    ("eps", T.DoubleType()), ("outlier_pred", T.IntegerType()), ("cycle", T.IntegerType()), ("cycle_max", T.IntegerType()),
+    ("rule_NoCycle", T.IntegerType()), ("rule_AnomalyCycle", T.IntegerType()), ("sen_anomaly", T.IntegerType()),
+    ("status", T.StringType()),
 ]
+VERDICT_COLUMNS = [name for name, _ in VERDICT_FIELDS]
 
 
 def monitor(
@@ -280,55 +320,72 @@ def metric_monitor(
     return verdicts
 
 
+def metric_monitor_verdicts(
+    spark: SparkSession, data_dir: str, table: str | None = None, tune: bool = True
+) -> DataFrame:
+    """The whole monitor with each verdict's forecast beside it.
+
+    Series are routed by the configured cycle check. Those routed to forecasting
+    take their model from ``table``, or are trained without the known-bad times
+    and stored there. The newest point is then judged among all clean points, bad
+    times included. ``forecast`` lists what the model gives for each of them.
+    """
+    table = table or fresh_dir(spark, "models")
+    ensure_checkpoint_dir(spark)
+    cfg, clean = M.config(spark, data_dir), M.clean(spark, data_dir).checkpoint()
+    routed = M.configured_cycle_check(clean, cfg).select("series_id", "ds", "y", "route").checkpoint()
+    due = routed.where("route = 'forecast'").select("series_id")
+    judged = clean.join(due, "series_id", "left_semi")
+    hol = FC.holiday_keys(FC.holiday_features(judged.select("series_id", "ds"), cfg, holidays(spark, data_dir))).checkpoint()
+    stored = load_models(spark, table).join(due, "series_id", "left_semi").checkpoint()
+    missing = due.join(stored, "series_id", "left_anti")
+    points = masked_points(spark, data_dir).where("y is not null").select("series_id", "ds", "y")
+    windows = FC.backtest_windows(S.series_profile(points))
+    train = FC.training_frame(points, hol, windows).join(missing, "series_id", "left_semi")
+    new = (train_models(train) if tune else FC.fit_models(train, default_params(missing))).checkpoint()
+    save_models(new, table)
+    models = stored.unionByName(new.select(*stored.columns))
+    forecast = FC.predict(models, judged, hol).select("series_id", "ds", "y", "yhat").checkpoint()
+    feats = D.residual_features(forecast).checkpoint()
+    eps = D.adaptive_eps(feats).select("series_id", "eps")
+    flags = D.latest_outlier_flags(feats, eps).select("series_id", "ds", "outlier_pred")
+    newest = feats.join(flags, ["series_id", "ds"]).join(eps, "series_id").drop("y", "ds")
+    whole = forecast.groupBy("series_id").agg(F.array_sort(F.collect_list(F.struct("ds", "yhat"))).alias("forecast"))
+    status = models.select("series_id", F.col("status").alias("model_status"))
+    return routed.join(newest, "series_id", "left").join(whole, "series_id", "left").join(status, "series_id", "left").select(
+        "series_id", "ds", "y", "route", "model_status", "yhat", "y1", "delta2", "eps", "outlier_pred", "forecast")
+
+
 def monitor_verdict_backfill(
     spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None, tune: bool = True
 ) -> DataFrame:
     """The monitor's verdict for each past day, as it could have been given then.
 
-    A replay knows the rows that had arrived by the end of its day, corrections
-    included, and the bad times marked by then. Each trains its own model, so
-    the cost grows with the number of days. Days are replayed from the first
-    on which a row arrived to the newest observation, unless a range is given.
-    ``REPLAY_DAYS`` of them at a time run as one keyed job over all series,
-    whose verdicts are written before the next begins.
+    A day knows the rows that had arrived by its end, corrections included, and
+    the bad times marked by then. A series' model is trained on the first day on
+    which it is routed to forecasting, and serves all later days. Days without
+    news repeat the last verdict. They run from a series' first row to the newest
+    observation of all, or as far as ``first_day`` and ``last_day`` allow. Each
+    series is shuffled once and replayed in one task.
     """
     parsed = S.parse_points(read_table(spark, data_dir, "metric_points")).where("ds is not null")
-    oldest, newest = parsed.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("ds"))).first()
-    end = _dt.date.fromisoformat(last_day) if last_day else newest or _dt.date.today()
-    first = _dt.date.fromisoformat(first_day) if first_day else min(oldest or end, end)
-    folder = fresh_dir(spark, "verdicts")
-    starts = [first + _dt.timedelta(days=n) for n in range(0, max(1, (end - first).days + 1), REPLAY_DAYS)]
-    paths = [f"{folder}/{start}" for start in starts]
-    for start, path in zip(starts, paths):
-        last = min(end, start + _dt.timedelta(days=REPLAY_DAYS - 1))
-        _replay(spark, data_dir, parsed, start, last, tune).write.parquet(path)
-    return spark.read.parquet(*paths)
-
-
-def _replay(
-    spark: SparkSession, data_dir: str, parsed: DataFrame, first: _dt.date, end: _dt.date, tune: bool
-) -> DataFrame:
-    """The verdicts of every day from ``first`` to ``end``, as one keyed job."""
-
-    def replays(rows: DataFrame, known_at: str) -> DataFrame:
-        """Each row once for every replay that knew it; the replay joins the series key."""
-        since = F.greatest(F.to_date(known_at), F.lit(first))
-        return rows.where(since <= F.lit(end)).withColumn(
-            "as_of", F.explode(F.sequence(since, F.lit(end)))).withColumn("series_id", _replay_key())
-
     cfg = M.config(spark, data_dir)
-    every_day = cfg.withColumn("as_of", F.explode(F.sequence(F.lit(first), F.lit(end)))).withColumn(
-        "series_id", _replay_key()).drop("as_of")
-    points = S.resolve_points(replays(parsed, "loaded_at").drop("as_of"))
-    marks = replays(read_table(spark, data_dir, "anomaly_times"), "marked_at").drop("as_of")
-    known = C.mask_known_anomalies(points, marks).select("series_id", "ds", "y")
-    verdicts, _ = monitor(known, every_day, holidays(spark, data_dir), None, tune)
-    return verdicts.select(
-        F.expr("substring(series_id, 12)").alias("series_id"), F.to_date(F.substring("series_id", 1, 10)).alias("as_of"),
-        *[c for c in VERDICT_COLUMNS if c != "series_id"],
-    )
-
-
-def _replay_key():
-    """Day and series id; the day has a fixed width, so any id can follow it."""
-    return F.concat_ws("@", F.date_format("as_of", "yyyy-MM-dd"), "series_id")
+    marks = read_table(spark, data_dir, "anomaly_times").select(
+        "series_id", parse_timestamp_strict("ds").alias("ds"), F.to_date("marked_at").alias("marked"))
+    marks = marks.groupBy("series_id", "ds").agg(F.min("marked").alias("marked"))
+    hol = FC.holiday_keys(FC.holiday_features(parsed.select("series_id", "ds").distinct(), cfg, holidays(spark, data_dir)))
+    own = cfg.select("series_id", "valid", *R.SETTINGS)
+    rows = parsed.join(marks, ["series_id", "ds"], "left").join(hol, ["series_id", "ds"], "left").join(own, "series_id", "left")
+    rows = rows.select("series_id", "ds", "y", "loaded_at", "marked", "hol", F.coalesce("valid", F.lit(True)).alias("valid"),
+                       *[F.coalesce(name, F.lit(default)).alias(name) for name, default in R.SETTINGS.items()])
+    schema = T.StructType([T.StructField("as_of", T.DateType()), *[T.StructField(*f) for f in VERDICT_FIELDS]])
+    ensure_checkpoint_dir(spark)
+    verdicts = FC.by_series(rows).groupBy("series_id").applyInPandas(lambda pdf: R.replay_series(pdf, tune), schema).checkpoint()
+    end = F.lit(last_day).cast("date") if last_day else F.lit(parsed.agg(F.to_date(F.max("ds"))).first()[0])
+    following = F.lead("as_of").over(Window.partitionBy("series_id").orderBy("as_of"))
+    until = F.least(F.coalesce(F.date_sub(following, 1), end), end)
+    since = F.greatest("as_of", F.lit(first_day).cast("date")) if first_day else F.col("as_of")
+    each = verdicts.withColumn("news", F.col("as_of")).withColumn("until", until).withColumn("since", since).where("since <= until")
+    daily = each.withColumn("as_of", F.explode(F.sequence("since", "until")))
+    repeated = F.when(F.col("model_status").isNotNull() & (F.col("as_of") > F.col("news")), "load").otherwise(F.col("model_status"))
+    return daily.withColumn("model_status", repeated).select("series_id", "as_of", *VERDICT_COLUMNS[1:])
