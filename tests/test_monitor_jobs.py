@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import normalize
 from vigil.operators import density as D
+from vigil.operators import exposure as E
 from vigil.operators import forecast as FC
 from vigil.operators import series as S
 from vigil.operators import spectrum as P
@@ -126,3 +127,44 @@ def test_incremental_verdicts_settle_to_the_batch_ones(spark, sf001, work_dir, f
     columns = ["series_id", "ds", "y", "route", "status", *(["outlier_pred"] if files == 1 else [])]
     assert rows_of(found.select(columns)) == rows_of(batch.select(columns)) != []
     assert found.where("outlier_pred is not null").count() == batch.where("outlier_pred is not null").count() > 0
+
+
+def test_campaign_labels_equal_plain_clustering(spark, odd):
+    """Every campaign clustered point by point; the latest row of a day counts."""
+    rows = spark.read.parquet(f"{odd}/campaign_forecasts.parquet").toPandas()
+    null = lambda v: (False, 0.0) if v is None or math.isnan(v) else (True, v)
+    latest = {}
+    for r in rows.itertuples():
+        key, order = (r.series_id, r.ds), (r.loaded_at, null(r.y), null(r.yhat))
+        latest[key] = max(latest.get(key, order), order)
+    series = defaultdict(list)
+    for (s, ds), (_, (has_y, y), (has_yhat, yhat)) in sorted(latest.items()):
+        if has_y and has_yhat:
+            series[s].append((ds, y, yhat))
+    expected = {}
+    for s, days in series.items():
+        y, yhat = np.array([d[1:] for d in days]).T
+        scale = 100 if np.mean(np.abs(y)) < 1 else 1
+        a, b = y * scale, ((y - yhat) * scale) ** 2
+        near = np.sqrt((a[:, None] - a) ** 2 + (b[:, None] - b) ** 2) <= abs(np.percentile(b, 95))
+        core, label = near.sum(axis=1) >= 10, np.full(len(a), -1)
+        for i in np.flatnonzero(core):
+            todo = [i] if label[i] < 0 else []
+            while todo:
+                j = todo.pop()
+                if label[j] < 0:
+                    label[j] = i
+                    todo += np.flatnonzero(near[j] & core).tolist()
+        for i in np.flatnonzero(~core):
+            around = label[near[i] & core]
+            label[i] = around.min() if len(around) else -1
+        expected |= {(s, d[0]): int(v) for d, v in zip(days, label)}
+    found = {(r["series_id"], r["ds"]): r["cluster"] for r in M.campaign_labels(spark, odd).collect()}
+    assert found == expected and len(set(expected.values())) > 1
+
+
+def test_a_null_product_finds_its_earlier_rank(spark):
+    ranks = spark.createDataFrame([("2026-05-01", "q", None, 2), ("2026-05-02", "q", None, 1), ("2026-05-02", "q", "a", 2)],
+                                  "dt string, query string, sku string, query_sku_rank int")
+    found = {(r["dt"], r["sku"]): r["rank_change"] for r in E.rank_change_between_days(ranks).collect()}
+    assert found == {("2026-05-01", None): None, ("2026-05-02", None): 1, ("2026-05-02", "a"): None}

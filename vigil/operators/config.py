@@ -71,18 +71,6 @@ def quarantined_holidays(calendar: DataFrame) -> DataFrame:
     )
 
 
-def series_settings(points_ids: DataFrame, config: DataFrame) -> DataFrame:
-    """Per series: frequency, horizon, calendar and check settings, with the
-    defaults for series that have no configuration."""
-    return points_ids.join(config, "series_id", "left").select(
-        "series_id",
-        F.coalesce("freq", F.lit("D")).alias("freq"),
-        F.coalesce("predict_periods", F.lit(1)).alias("predict_periods"),
-        "calendar",
-        "valid",
-    )
-
-
 def mask_known_anomalies(points: DataFrame, anomaly_times: DataFrame) -> DataFrame:
     """Null ``y`` at listed bad times; rows are kept and flagged."""
     bad = (

@@ -204,6 +204,14 @@ def previous_ranks(history: DataFrame) -> DataFrame:
     return history.groupBy("query", "sku").agg(F.min("query_sku_rank").alias("before_rank"))
 
 
+def join_before(ranks: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``before_rank`` of the same keys and product; the null product is one like any other."""
+    same = F.col("r.sku").eqNullSafe(F.col("b.sku"))
+    for key in keys:
+        same = same & (F.col(f"r.{key}") == F.col(f"b.{key}"))
+    return ranks.alias("r").join(before.alias("b"), same, "left").select("r.*", "b.before_rank")
+
+
 def attach_ranking_details(
     ranked: DataFrame, attributes: DataFrame, pictures: DataFrame, before: DataFrame, dt: str
 ) -> DataFrame:
@@ -211,12 +219,8 @@ def attach_ranking_details(
     rows of one day and project the ranking table's columns."""
     attrs = attributes.drop("dt").withColumnRenamed("item_sku_id", "sku")
     pics = pictures.drop("dt").withColumnRenamed("item_sku_id", "sku")
-    joined = (
-        ranked.select("query", "sku", "query_sku_rank")
-        .join(attrs, "sku", "left")
-        .join(before, ["query", "sku"], "left")
-        .join(pics, "sku", "left")
-    )
+    ranks = join_before(ranked.select("query", "sku", "query_sku_rank"), before, ["query"])
+    joined = ranks.join(attrs, "sku", "left").join(pics, "sku", "left")
     return joined.select(
         "query", "sku", *ATTRIBUTE_COLUMNS[:3], "square_pic_path", *ATTRIBUTE_COLUMNS[3:],
         F.col("query_sku_rank").cast("int"),
@@ -365,7 +369,7 @@ def rank_change_between_days(ranks: DataFrame) -> DataFrame:
         F.col("query_sku_rank").alias("before_rank"),
     )
     return (
-        ranks.join(prev, ["dt", "query", "sku"], "left")
+        join_before(ranks, prev, ["dt", "query"])
         .select(
             "dt", "query", "sku",
             F.col("query_sku_rank").cast("int"),

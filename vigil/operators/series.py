@@ -107,14 +107,6 @@ def series_profile(points: DataFrame) -> DataFrame:
 
 # -- smoothing and trend ----------------------------------------------------
 
-def with_position(points: DataFrame, keys=KEYS) -> DataFrame:
-    """Add ``t``, the 0-based position in time order, and ``n``, the series
-    length."""
-    return points.withColumn("t", F.row_number().over(_wo(keys)) - 1).withColumn(
-        "n", F.count(F.lit(1)).over(_w(keys))
-    )
-
-
 def moving_average(points: DataFrame, window: int | str = 5, keys=KEYS, max_window: int | None = None) -> DataFrame:
     """Trailing mean over full windows only: ``sma`` at positions
     ``t >= N-1``. ``window`` is an int, or the name of a per-series column

@@ -11,6 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.columns import nan_to_null
 from vigil.operators import config as C
 from vigil.operators import density as D
 from vigil.operators import series as S
@@ -171,13 +172,12 @@ def cycle_check_backfill(
     """The cycle check as it would have run at the end of each of ``days``
     days up to ``last_day``.
 
-    Every point is copied to each as-of day it precedes (at most ``days``
-    copies), and ``as_of`` joins the grouping key, so all replays run as one
-    keyed job.
+    Each series is shuffled once; only then is every point copied to the as-of
+    days it precedes. ``as_of`` joins the grouping key.
     """
     end = _dt.date.fromisoformat(last_day)
     first = end - _dt.timedelta(days=days - 1)
-    pts = clean(spark, data_dir)
+    pts = clean(spark, data_dir).repartition("series_id")
     as_of = F.sequence(
         F.greatest(F.to_date("ds"), F.lit(first)), F.lit(end)
     )
@@ -237,6 +237,21 @@ def dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.dbscan_labels(feats, D.adaptive_eps(feats))
 
 
+def campaign_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusters of each campaign's days, from forecasts that were delivered with the actuals.
+
+    The latest row of a day counts, the greater value and forecast on a tie. A
+    day whose latest row lacks either is left out.
+    """
+    ensure_checkpoint_dir(spark)
+    y, yhat = nan_to_null("y"), nan_to_null("yhat")
+    rows = read_table(spark, data_dir, "campaign_forecasts").select("series_id", "ds", y.alias("y"), yhat.alias("yhat"), "loaded_at")
+    order = F.struct("loaded_at", F.col("y").isNotNull(), "y", F.col("yhat").isNotNull(), "yhat")
+    latest = rows.groupBy("series_id", "ds").agg(F.max_by(F.struct("y", "yhat"), order).alias("r")).select("series_id", "ds", "r.*")
+    feats = D.residual_features(latest.where("y is not null and yhat is not null")).checkpoint()
+    return D.dbscan_labels(feats, D.adaptive_eps(feats))
+
+
 def latest_point_outlier_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = _stored_features(spark, data_dir)
     eps = D.adaptive_eps(feats)

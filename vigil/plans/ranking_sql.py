@@ -121,7 +121,7 @@ WITH r AS ({KEYWORD_SKU_RANK_BODY})
 SELECT cur.dt, cur.query, cur.sku, cur.query_sku_rank, prev.query_sku_rank AS before_rank,
        prev.query_sku_rank - cur.query_sku_rank AS rank_change
 FROM r cur LEFT JOIN r prev
-  ON prev.query = cur.query AND prev.sku = cur.sku
+  ON prev.query = cur.query AND prev.sku IS NOT DISTINCT FROM cur.sku
  AND CAST(prev.dt AS DATE) = CAST(cur.dt AS DATE) - INTERVAL 1 DAY
 """
 
@@ -228,7 +228,7 @@ SELECT cur.query, cur.sku, attrs.shop_id, attrs.major_supp_brevity_code, attrs.i
        CAST(prev.before_rank AS INTEGER) AS before_rank, cur.dt
 FROM cur
 LEFT JOIN attrs ON cur.sku = attrs.item_sku_id
-LEFT JOIN prev ON cur.query = prev.query AND cur.sku = prev.sku
+LEFT JOIN prev ON cur.query = prev.query AND cur.sku IS NOT DISTINCT FROM prev.sku
 LEFT JOIN pics ON cur.sku = pics.item_sku_id
 """
 
@@ -246,7 +246,7 @@ SELECT r.query, r.sku, attrs.shop_id, attrs.major_supp_brevity_code, attrs.item_
        CAST(prev.before_rank AS INTEGER) AS before_rank, r.dt
 FROM r
 LEFT JOIN attrs ON r.dt = attrs.dt AND r.sku = attrs.item_sku_id
-LEFT JOIN prev ON r.query = prev.query AND r.sku = prev.sku
+LEFT JOIN prev ON r.query = prev.query AND r.sku IS NOT DISTINCT FROM prev.sku
  AND CAST(prev.dt AS DATE) = CAST(r.dt AS DATE) - INTERVAL 1 DAY
 LEFT JOIN pics ON r.dt = pics.dt AND r.sku = pics.item_sku_id
 """

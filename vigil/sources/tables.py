@@ -79,6 +79,14 @@ ANOMALY_TIMES = T.StructType([
     T.StructField("marked_at", T.TimestampNTZType()),
 ])
 
+CAMPAIGN_FORECASTS = T.StructType([
+    T.StructField("series_id", T.StringType()),
+    T.StructField("ds", T.TimestampNTZType()),
+    T.StructField("y", T.DoubleType()),
+    T.StructField("yhat", T.DoubleType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     "search_log": SEARCH_LOG,
     "sku_dim": SKU_DIM,
@@ -87,6 +95,7 @@ SCHEMAS = {
     "monitor_config": MONITOR_CONFIG,
     "holiday_calendar": HOLIDAY_CALENDAR,
     "anomaly_times": ANOMALY_TIMES,
+    "campaign_forecasts": CAMPAIGN_FORECASTS,
 }
 
 
