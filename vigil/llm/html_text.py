@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -15,10 +16,13 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|[^<]+|<""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-STYLE = re.compile(r"<style([^>]*)>(.*?)</style", re.DOTALL | re.IGNORECASE)
+STYLE, STYLE_END = re.compile(r"<style([^>]*)>", re.IGNORECASE), re.compile(r"</style", re.IGNORECASE)
+NAMES = r"(?:[\w-]+|[.#][\w-]+)(?:[.#][\w-]+)*"
+SELECTOR = re.compile(rf"{NAMES}(?:\s*>\s*{NAMES}|\s+{NAMES})*")
 DISPLAY = re.compile(r"\s*(display|visibility)\s*:\s*([\w-]+)", re.IGNORECASE)
 CSS_PART = re.compile(r"([^{};]*)([{};])")
-LENGTH = re.compile(r"\(\s*(min|max)-(width|height)\s*:\s*([\d.]+)(px|r?em)\s*\)")
+LENGTH = re.compile(r"\(\s*(min|max)-(width|height)\s*:\s*(\d+(?:\.\d+)?|\.\d+)(px|r?em)\s*\)")
+DEEPEST_TABLE = 30  # tables further inside others are written row by row, without columns
 SCREEN = {"width": 1280, "height": 720}  # pixels of a normal screen
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -48,22 +52,48 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
+    hidden: bool = False
 
 
-def build_tree(source: str) -> Element:
-    """The element tree, with the end tags that HTML lets authors leave out."""
+def _names(e: Element) -> set[str]:
+    """The simple selectors that an element answers to."""
+    return {e.tag, "#" + e.attributes.get("id", ""), *("." + c for c in e.attributes.get("class", "").split())}
+
+
+def _selected(e: Element, above: list[Element], selector: str) -> bool:
+    """Whether a selector of several names, such as ``div.ad`` or ``.menu > li``, means this element."""
+    *outer, own = re.sub(r"\s*>\s*", " >", selector).split()
+    direct, own = own.startswith(">"), own.lstrip(">")
+    if not set(re.findall(r"[.#]?[\w-]+", own)) <= _names(e):
+        return False
+    if not outer:
+        return True
+    last = len(above) - 1
+    return any(_selected(above[i], above[:i], " ".join(outer)) for i in ([last] if direct else range(last, -1, -1)) if i >= 0)
+
+
+def build_tree(source: str, selectors: set[str] = frozenset()) -> Element:
+    """The element tree, with the end tags that HTML lets authors leave out.
+
+    Elements that one of the ``selectors`` means are marked as hidden.
+    """
     root = Element("html")
-    stack, at = [root], 0
+    stack, at, places = [root], 0, defaultdict(list)  # places: where each tag is open in the stack
+    last_mark = source.rfind(">")
 
     def end(tags: set[str], until: set[str]) -> None:
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in tags:
-                del stack[i:]
-                return
-            if stack[i].tag in until:
-                return
-
-    while m := TOKEN.match(source, at):
+        """Close the innermost of these elements, unless a boundary lies within it."""
+        i = max((places[t][-1] for t in tags if places[t]), default=0)
+        if i > max((places[t][-1] for t in until if places[t]), default=0):
+            for e in stack[i:]:
+                places[e.tag].pop()
+            del stack[i:]
+
+    while at < len(source):
+        if at > last_mark:  # nothing further on can be a whole tag
+            stack[-1].children.append(re.split(r"<[!?]", source[at:], maxsplit=1)[0])
+            break
+        m = TOKEN.match(source, at)
         at = m.end()
         tag = (m[2] or "").lower()
         if not tag:
@@ -78,14 +108,16 @@ def build_tree(source: str) -> Element:
                 end(*ENDS[tag])
             attributes = {k.lower(): html.unescape((v or "").strip("\"'")) for k, v in ATTRIBUTE.findall(m[3])} if m[3] else {}
             element = Element(tag, attributes)
+            element.hidden = any(_selected(element, stack, s) for s in selectors)
             stack[-1].children.append(element)
-            if m[3].endswith("/") and any(e.tag in ("svg", "math") for e in stack):
+            if m[3].endswith("/") and (tag in ("svg", "math") or places["svg"] or places["math"]):
                 continue  # only there does a slash end an element
             if tag in RAW:
                 close = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(source, at)
                 element.children.append(source[at : close.start() if close else len(source)])
                 at = close.end() if close else len(source)
             elif tag not in VOID:
+                places[tag].append(len(stack))
                 stack.append(element)
     return root
 
@@ -107,9 +139,10 @@ def on_screen(media: str) -> bool:
 
 
 def hidden_selectors(source: str) -> set[str]:
-    """Simple selectors (``tag``, ``.class``, ``#id``) that the page's style sheets hide on a screen."""
-    hidden = set()
-    for attributes, sheet in STYLE.findall(source) if "<style" in source.lower() else []:
+    """Selectors that the page's style sheets hide on a screen: names, alone, joined, or inside one another."""
+    hidden, at = set(), 0
+    while (opened := STYLE.search(source, at)) and (closed := STYLE_END.search(source, opened.end())):
+        attributes, sheet, at = opened[1], source[opened.end() : closed.start()], closed.end()
         media = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}.get("media", "")
         blocks = [("", on_screen(media))]  # open blocks: selectors, and whether their rules apply
         for text, mark in CSS_PART.findall(re.sub(r"/\*.*?(?:\*/|$)|<!--|-->", "", sheet, flags=re.DOTALL) + "}"):
@@ -124,27 +157,33 @@ def hidden_selectors(source: str) -> set[str]:
                 continue
             selectors, applies = blocks[-1]
             if applies and (rule := DISPLAY.match(text)):  # a later rule may show again what an earlier one hid
-                named = {(rule[1].lower(), s.strip()) for s in selectors.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)}
+                named = {(rule[1].lower(), s.strip()) for s in selectors.split(",") if SELECTOR.fullmatch(s.strip())}
                 hidden = hidden | named if rule[2].lower() in ("none", "hidden") else hidden - named
             if mark == "}" and len(blocks) > 1:
                 blocks.pop()
     return {selector for _, selector in hidden}
 
 
+def _number(e: Element, name: str) -> int:
+    """A numeric attribute; 1 if it is absent, no number or beyond nine digits."""
+    value = e.attributes.get(name, "")
+    return int(value) if re.fullmatch(r"[0-9]{1,9}", value) else 1
+
+
 class Renderer:
     """Writes elements as lines; ``blank`` and ``fresh`` ask for space before the next text."""
 
-    def __init__(self, hidden: set[str]):
+    def __init__(self, hidden: set[str], depth: int = 0):
+        self.depth = depth
         self.hidden, self.out, self.line, self.blank, self.indent = hidden, [], "", False, ""
 
     def visible(self, e: Element) -> bool:
         a = e.attributes
         if e.tag in UNSEEN or "hidden" in a or (e.tag == "input" and a.get("type") == "hidden"):
             return False
-        if HIDING.search(a.get("style", "")):
+        if e.hidden or HIDING.search(a.get("style", "")):
             return False
-        names = {e.tag, "#" + a.get("id", ""), *("." + c for c in a.get("class", "").split())}
-        return not self.hidden or not names & self.hidden
+        return not self.hidden or not _names(e) & self.hidden
 
     def fresh(self) -> None:
         """End the line, if it has text."""
@@ -186,7 +225,7 @@ class Renderer:
                     self.fresh()
                 elif e.tag == "img" or e.tag == "input":
                     self.text(e.attributes.get("alt" if e.tag == "img" else "value", ""), keep)
-                elif e.tag == "table":
+                elif e.tag == "table" and self.depth < DEEPEST_TABLE:
                     self.separate(e)
                     self.table(e)
                     self.separate(e)
@@ -210,6 +249,8 @@ class Renderer:
         return found
 
     def open(self, e: Element) -> None:
+        if e.tag in ("td", "th"):
+            self.text(" ", False)
         if e.tag not in BLOCK:
             return
         if e.tag != "li":
@@ -220,7 +261,7 @@ class Renderer:
             self.line = self.indent + e.attributes.get("marker", "- ")
         if e.tag in ("ul", "ol"):
             self.fresh()
-            number = int(e.attributes.get("start", "1")) if e.attributes.get("start", "1").isdecimal() else 1
+            number = _number(e, "start")
             for item in (c for c in e.children if isinstance(c, Element) and c.tag == "li"):
                 item.attributes["marker"] = f"{number}. " if e.tag == "ol" else "- "
                 number += 1
@@ -249,15 +290,14 @@ class Renderer:
                     self.text(x, False)
                 continue
             if x.tag in ("td", "th"):
-                inner = Renderer(self.hidden)
+                inner = Renderer(self.hidden, self.depth + 1)
                 for c in x.children:
                     inner.text(c, False) if isinstance(c, str) else inner.element(c)
                 inner.fresh()
                 if not rows:
                     rows.append([])
                 rows[-1].append(" ".join(line.strip() for line in inner.out if line))
-                wide = x.attributes.get("colspan", "1")
-                rows[-1] += [""] * (min(int(wide), 1000) - 1 if wide.isdecimal() and int(wide) else 0)
+                rows[-1] += [""] * (min(_number(x, "colspan"), 1000) - 1)
             elif x.tag == "caption":
                 self.element(x)
             else:
@@ -275,8 +315,10 @@ def render(source: str | None) -> str:
     """The visible text of a page; an empty one for null."""
     if not source:
         return ""
-    renderer = Renderer(hidden_selectors(source))
-    renderer.element(build_tree(source))
+    hidden = hidden_selectors(source)
+    simple = {s for s in hidden if re.fullmatch(r"[.#]?[\w-]+", s)}
+    renderer = Renderer(simple)
+    renderer.element(build_tree(source, hidden - simple))
     renderer.fresh()
     return "\n".join(renderer.out)
 
