@@ -286,3 +286,15 @@ def test_quality_is_learned_without_negatives(spark):
     scores = [r["score"] for r in quality.score_quality(docs_of(spark, ODD), model).collect()]
     assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
     assert quality.score_quality(docs_of(spark, []), model).count() == 0
+
+
+def test_scores_do_not_depend_on_how_rows_are_dealt(spark):
+    rng = np.random.default_rng(12)
+    docs = docs_of(spark, [prose(rng, 40) for _ in range(60)] + ODD[:4])
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = []
+    for parts in (1, 7):
+        found = likelihood.document_likelihood(docs.repartition(parts), F.col("doc_id") % 7 == 2, vocabulary).collect()
+        scores.append({r["doc_id"]: r["score"] for r in found})
+    assert set(scores[0]) == set(scores[1]) == set(range(64))
+    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-6) for i in scores[0])

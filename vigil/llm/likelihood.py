@@ -45,18 +45,25 @@ def _unpack(data: bytes, size: int) -> np.ndarray:
 def fit_lattice(texts: DataFrame, lattice: Lattice) -> int:
     """One expectation-maximisation step over all texts; returns their token count.
 
-    Each distinct word of a batch counts once, as the lattice is to predict
+    Each distinct word of the corpus counts once, as the lattice is to predict
     words that the counts don't know.
     """
     shared = texts.sparkSession.sparkContext.broadcast(lattice)
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [t.as_py() or b"" for t in batch.column(0)]
+            words = [None, *set(_distinct(found).split())]  # the null word carries the tokens
+            tokens = np.zeros(len(words), np.int64)
+            tokens[0] = sum(len(t.split()) + 1 for t in found)
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(tokens)], names=["word", "tokens"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = shared.value
         uses, words, tokens = np.zeros(len(lattice.pieces)), 0, 0
         for batch in batches:
-            found = [t.as_py() or b"" for t in batch.column(0)]
-            tokens += sum(len(t.split()) + 1 for t in found)
-            words += len(lattice.words(_distinct(found), uses))
+            tokens += int(batch.column(1).to_numpy().sum())
+            words += len(lattice.words(b" ".join(batch.column(0).drop_null().to_pylist()), uses))
         parts = np.array_split(np.append(uses, [words, tokens]), SLICES)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["slice", "uses"])
@@ -65,7 +72,8 @@ def fit_lattice(texts: DataFrame, lattice: Lattice) -> int:
         total = sum(np.frombuffer(x) for x in rows.uses)
         return pd.DataFrame({"slice": rows["slice"][:1], "uses": [total.tobytes()]})
 
-    summed = texts.mapInArrow(run, "slice int, uses binary").groupBy("slice").applyInPandas(add, "slice int, uses binary").collect()
+    words = texts.mapInArrow(split, "word binary, tokens long").groupBy("word").agg(F.sum("tokens").alias("tokens"))
+    summed = words.mapInArrow(run, "slice int, uses binary").groupBy("slice").applyInPandas(add, "slice int, uses binary").collect()
     if not summed:
         return 0
     *uses, words, tokens = np.concatenate([np.frombuffer(r["uses"]) for r in sorted(summed, key=lambda r: r["slice"])])
