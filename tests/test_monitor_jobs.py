@@ -129,6 +129,30 @@ def test_incremental_verdicts_settle_to_the_batch_ones(spark, sf001, work_dir, f
     assert found.where("outlier_pred is not null").count() == batch.where("outlier_pred is not null").count() > 0
 
 
+def test_a_batch_touches_only_its_own_series(spark, sf001, work_dir):
+    """Three arrivals with a restart between them, folded after every second one."""
+    raw = spark.read.parquet(f"{sf001}/metric_points.parquet").cache()
+    ids = sorted(r[0] for r in raw.select("series_id").distinct().collect())[:5]
+    arrivals = [raw.where(F.col("series_id").isin(ids[:3])), raw.where(F.col("series_id").isin(ids[3:])),
+                raw.where(F.col("series_id") == ids[0]).withColumn("y", F.col("y") + 1).withColumn(
+                    "loaded_at", F.expr("loaded_at + interval 1 day"))]
+    for name in ("monitor_config", "holiday_calendar", "anomaly_times"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{work_dir}/in/{name}.parquet")
+    out, seen = f"{work_dir}/out", []
+    for i, rows in enumerate(arrivals):
+        rows.coalesce(1).write.parquet(f"{work_dir}/in/metric_points{i}.parquet")
+        found = SM.metric_monitor_incremental(spark, f"{work_dir}/in", out=out, tune=False, fold_every=2)
+        seen.append({r["series_id"]: tuple(r) for r in found.where("status <> 'bad_config'").collect()})
+    judged = spark.read.parquet(f"{out}/verdicts").groupBy("batch").agg(F.array_sort(F.collect_set("series_id"))).collect()
+    assert dict(map(tuple, judged)) == {0: ids[:3], 1: ids[3:], 2: ids[:1]}
+    assert all(seen[2][i] == seen[1][i] for i in seen[1] if i != ids[0]) and seen[2][ids[0]] != seen[1][ids[0]]
+    whole = S.resolve_points(S.parse_points(arrivals[0].union(arrivals[1]).union(arrivals[2])))
+    assert rows_of(SM.read_points(spark, out)) == rows_of(whole) != []
+    # a batch repeated after a failure stores the same rows, also when it had folded the table
+    SM.add_batch(spark, out, arrivals[1], 1, fold_every=2)
+    assert rows_of(SM.read_points(spark, out)) == rows_of(whole)
+
+
 def test_campaign_labels_equal_plain_clustering(spark, odd):
     """Every campaign clustered point by point; the latest row of a day counts."""
     rows = spark.read.parquet(f"{odd}/campaign_forecasts.parquet").toPandas()

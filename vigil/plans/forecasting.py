@@ -152,28 +152,32 @@ def score_forecast_settings(spark: SparkSession, data_dir: str, settings: list[d
 
 # -- model table ------------------------------------------------------------
 
+STORED_MODEL_SCHEMA = T.StructType([*FC.MODEL_SCHEMA.fields, T.StructField("saved_at", T.TimestampType())])
+
+
+def versioned(models: DataFrame) -> DataFrame:
+    """The rows to store for new models: only ``started`` and ``online`` ones are kept."""
+    return models.where(F.col("status").isin("started", "online")).withColumn("saved_at", F.current_timestamp())
+
+
 def save_models(models: DataFrame, table: str) -> None:
-    """Append a version of each model; only ``started`` and ``online``
-    models are kept."""
-    (
-        models.where(F.col("status").isin("started", "online"))
-        .withColumn("saved_at", F.current_timestamp())
-        .write.mode("append")
-        .parquet(table)
-    )
+    """Append a version of each model."""
+    versioned(models).write.mode("append").parquet(table)
 
 
-def load_models(spark: SparkSession, table: str) -> DataFrame:
-    """Each series' latest saved model with status ``load``; an absent
-    table loads nothing."""
-    schema = T.StructType([*FC.MODEL_SCHEMA.fields, T.StructField("saved_at", T.TimestampType())])
-    models = sinks.read_table(spark, table, schema)
+def latest_models(models: DataFrame) -> DataFrame:
+    """Each series' latest stored model, with status ``load``."""
     latest = models.groupBy("series_id").agg(
         F.max_by(F.struct(*[c for c in models.columns if c != "series_id"]), "saved_at").alias("m")
     )
     return latest.select("series_id", "m.*").withColumn("status", F.lit("load")).drop("saved_at")
 
 
+def load_models(spark: SparkSession, table: str) -> DataFrame:
+    """The latest models of a table; an absent table loads nothing."""
+    return latest_models(sinks.read_table(spark, table, STORED_MODEL_SCHEMA))
+
+
 def train_models(train: DataFrame) -> DataFrame:
     """Grid search, coordinate search and final fit for every series of
     ``train``; status ``started``."""
