@@ -112,13 +112,17 @@ def test_fewer_than_ten_points_are_all_noise(spark):
     assert {r["outlier_pred"] for r in D.outlier_flags(feats, eps).collect()} == {1}
 
 
-def test_silhouette_matches_brute_force(spark):
+@pytest.mark.parametrize("block", [4096, 7])
+def test_silhouette_matches_brute_force(spark, block):
     rng = np.random.default_rng(3)
     pts = np.vstack([rng.normal([0, 0], 0.5, (20, 2)), rng.normal([4, 0], 0.5, (15, 2)), [[9.0, 9.0]]])
     labels = [0] * 20 + [20] * 15 + [-1]
     rows = [("s", START + dt.timedelta(days=i), float(a), float(b), int(c)) for i, ((a, b), c) in enumerate(zip(pts, labels))]
     df = spark.createDataFrame(rows, "series_id string, ds timestamp_ntz, y1 double, delta2 double, cluster int")
-    got = D.silhouette_score(df).first()["silhouette"]
+    alone = spark.createDataFrame([("t", *r[1:4], 0) for r in rows[:3]] + [("u", *r[1:4], i) for i, r in enumerate(rows[:3])], df.schema)
+    found = {r["series_id"]: r["silhouette"] for r in D.silhouette_score(df.union(alone), block).collect()}
+    got = found["s"]
+    assert found["t"] is None and found["u"] is None and len(found) == 3
     lab = np.array(labels)
     d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(axis=2))
     s = []
