@@ -108,6 +108,73 @@ def test_account_names_may_have_a_prefix():
     assert secrets.redact("superuser=anna DB_PASS=9aZk3Lq8Xw2Pf7Tn5Rv1").startswith("superuser=anna DB")
 
 
+def test_links_and_file_names_are_no_secrets():
+    """All credentials here are made up for the test."""
+    plain = "download https://example.org/a/b and check file report_2024_final_version3 today"
+    for text in (plain, plain + " password: abcdefghijkl", "user=anna " + plain, "user=anna https://example.org/x/9aZk3Lq8Xw2Pf7Tn5Rv1"):
+        kept = secrets.redact(text)
+        assert "https://example.org/" in kept and ("report" not in text or "report_2024_final_version3" in kept)
+    assert secrets.redact("see postgres://anna:pw1@db.test/x now") == "see [REDACTED] now"
+    assert secrets.redact("DB_HOST=db.test:5432 ok") == "DB_HOST=db.test:5432 ok"
+    assert secrets.redact("DB_HOST=db.test:5432 9aZk3Lq8Xw2Pf7Tn5Rv1") == "DB_[REDACTED] [REDACTED]"
+
+
+def test_base_secrets_equal_a_plain_search(spark):
+    """Random joins of made-up parts, against a search written character by character."""
+    rng = np.random.default_rng(4)
+    parts = ["token", "API_KEY", "apikey", '"', "'", " ", ":", "=", "abcdefghijkl", "x9/+", "AKIA", "Q7" * 7, "0f" * 8, "é", "\n", "PassWord", "0f" * 4]
+    texts = ["".join(parts[i] for i in rng.integers(0, len(parts), 14)) for _ in range(400)] + ODD
+
+    def runs(text, start, chars):
+        end = start
+        while end < len(text) and text[end] in chars:
+            end += 1
+        return end
+
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    value = letters + letters.upper() + "0123456789+/_.=-"
+
+    def assignment(text, at):
+        for word in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(word)].lower() == word:
+                i = at + len(word)
+                i = runs(text, i + (text[i : i + 1] in ('"', "'") and i < len(text)), " ")
+                if text[i : i + 1] in (":", "="):
+                    i = runs(text, i + 1, " ")
+                    i += i < len(text) and text[i] in "\"'"
+                    return i, runs(text, i, value)
+        return None
+
+    def plain(text):
+        spans, at = [], 0
+        while at < len(text):
+            found = assignment(text, at)
+            if found and found[1] > found[0]:
+                spans += [(at, found[1], "assign")] if found[1] - found[0] >= 12 else []
+                at = found[1]
+            else:
+                at += 1
+        for kind, lead, chars, least in (("access", "AKIA", letters.upper() + "0123456789", 18), ("hex", "", "0123456789abcdef", 16)):
+            at = 0
+            while at < len(text):
+                end = runs(text, at + len(lead), chars) if text.startswith(lead, at) else at
+                if end > at + len(lead):
+                    spans += [(at, end, kind)] if end - at >= least else []
+                    at = end
+                else:
+                    at += 1
+        return spans
+
+    found = secrets.scan_secrets(docs_of(spark, texts)).orderBy("doc_id").collect()
+    for row, text in zip(found, texts):
+        spans = sorted(plain(text or ""), key=lambda s: (s[0], ("assign", "access", "hex").index(s[2])))
+        kinds = [k for _, _, k in spans]
+        assert [row["n_assign"], row["n_access"], row["n_hex"]] == [kinds.count(k) for k in ("assign", "access", "hex")]
+        assert row["base_sha256"] == hashlib.sha256(",".join(f"{k}:{a}:{b}" for a, b, k in spans).encode()).hexdigest()
+    assert sum(r["n_assign"] > 0 for r in found) > 5 and sum(r["n_hex"] > 0 for r in found) > 5
+    assert secrets.scan_secrets(docs_of(spark, [])).count() == 0
+
+
 def test_spot_fingerprints(spark):
     text = "the quick brown fox is on a hill with many green trees and the small river"
     assert spotsigs.fingerprint(text.encode()) == spotsigs.fingerprint(text.upper().encode())
@@ -298,3 +365,17 @@ def test_scores_do_not_depend_on_how_rows_are_dealt(spark):
         scores.append({r["doc_id"]: r["score"] for r in found})
     assert set(scores[0]) == set(scores[1]) == set(range(64))
     assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-6) for i in scores[0])
+
+
+def test_class_prior_counts_all_documents(spark):
+    """Rare among the sampled rows or not, every unlabelled document weighs alike."""
+    rng = np.random.default_rng(9)
+    good = [". ".join(prose(rng, 12).capitalize() for _ in range(8)) for _ in range(900)]
+    junk = ["spam " * int(n) if n % 2 else "".join(f"{w}%%% " for w in prose(rng, 50).split()) for n in rng.integers(20, 80, 600)]
+    shapes = quality.document_shapes(docs_of(spark, good + junk)).cache()
+    labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int")
+    model = quality.quality_model(shapes, labels, sample=250)
+    assert 0.5 < model.prior < 0.75
+    scores = {r["doc_id"]: r["score"] for r in quality.score_shapes(shapes, model).collect()}
+    assert np.mean([scores[i] >= 0.3 for i in range(300, 900)]) > 0.95 and np.mean([scores[i] < 0.3 for i in range(900, 1500)]) > 0.95
+    assert quality.quality_model(shapes.limit(0), labels).prior == 0.5

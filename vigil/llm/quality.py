@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.words import word_hashes, word_spans
+from vigil.session import ensure_checkpoint_dir
 
 SAMPLE = 10_000
 HIDDEN = 24
@@ -63,15 +64,19 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.forward(x)[1], -40, 40)))
 
 
-def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of positives among unlabelled rows, from scores of both.
+def prior_cuts(positive: np.ndarray) -> np.ndarray:
+    """The scores above which positives and unlabelled rows are counted."""
+    return np.quantile(positive, np.linspace(0.05, 0.7, 40))
 
-    Above the best threshold nearly all unlabelled rows are positive, so there
-    the ratio of the two shares is the prior; elsewhere it is larger.
+
+def class_prior(positive: np.ndarray, above: np.ndarray, n: int) -> float:
+    """Share of positives among ``n`` unlabelled rows, ``above`` of which pass each cut.
+
+    Above the best cut nearly all unlabelled rows are positive, so there the
+    ratio of the two shares is the prior; elsewhere it is larger.
     """
-    at = np.quantile(positive, np.linspace(0.05, 0.7, 40))
-    ratios = [(np.mean(unlabelled >= t) + len(unlabelled) ** -0.5) / np.mean(positive >= t) for t in at]
-    return float(np.clip(min(ratios), 0.05, 0.98))
+    passed = np.array([np.mean(positive >= t) for t in prior_cuts(positive)])
+    return float(np.clip(((np.asarray(above) / n + n ** -0.5) / passed).min(), 0.05, 0.98))
 
 
 def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, steps: int = 600) -> QualityModel:
@@ -87,7 +92,8 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float | Non
         return QualityModel(np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(1)], 0.5)
     if prior is None:
         first = fit_quality(positive, unlabelled, 0.5, steps // 2)
-        prior = class_prior(first.score(positive), first.score(unlabelled))
+        known, scores = first.score(positive), first.score(unlabelled)
+        prior = class_prior(known, [np.sum(scores >= t) for t in prior_cuts(known)], len(scores))
     layers = [rng.normal(0, width**-0.5, (width, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN**-0.5, HIDDEN), np.zeros(1)]
     model = QualityModel(both.mean(axis=0), both.std(axis=0) + 1e-6, layers, prior)
     first_moment, second = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers]
@@ -115,23 +121,39 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float | Non
     return model
 
 
-def _shapes(rows: DataFrame, id_col: str) -> DataFrame:
-    """``id_col, shape`` for rows of ``id_col, text``."""
+def document_shapes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, shape`` for every whole text; null texts count as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shapes = [text_shape(t.as_py()).tolist() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shapes, pa.list_(pa.float64()))], names=[id_col, "shape"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shapes, pa.list_(pa.float64()))], names=["id", "shape"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {kind}, shape array<double>").withColumnRenamed("id", id_col)
 
-    return rows.select(id_col, F.col("text").cast("binary")).mapInArrow(
-        run, f"{id_col} {rows.schema[id_col].dataType.simpleString()}, shape array<double>")
 
+def score_shapes(shapes: DataFrame, model: QualityModel, id_col: str = "doc_id") -> DataFrame:
+    """``id_col, score`` for every row of ``document_shapes``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(1).flatten().to_numpy().reshape(-1, len(model.mean))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(x))], names=["id", "score"])
+
+    kind = shapes.schema[id_col].dataType.simpleString()
+    rows = shapes.select(F.col(id_col).alias("id"), "shape")
+    return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
-def quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
+
+def quality_model(shapes: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit on about ``sample`` trusted positives and as many unlabelled documents at most.
 
     ``labels`` are the rows that may be learned from; of them only
-    ``quality = 1`` counts. Both samples are chosen by a hash of the id.
+    ``quality = 1`` counts. Both samples are chosen by a hash of the id. The
+    class prior comes from a first model's scores of all documents. ``shapes``
+    (see ``document_shapes``) is read several times, so store it before.
     """
     trusted = labels.where("quality = 1").select("doc_id")
 
@@ -140,32 +162,34 @@ def quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
         return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1_000_000)) < share)
 
     chosen = thin(trusted, 1).withColumn("kind", F.lit(1)).unionByName(
-        thin(docs.select("doc_id"), 2).withColumn("kind", F.lit(0)))
+        thin(shapes.select("doc_id"), 2).withColumn("kind", F.lit(0)))
     chosen = chosen.groupBy("doc_id").agg(F.sum("kind").alias("positive"), F.count_if(F.col("kind") == 0).alias("unlabelled"))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = _shapes(rows, "doc_id").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
+    found = shapes.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "shape").collect()
     width = len(text_shape(b""))
     pick = lambda name: np.array([r["shape"] for r in found if r[name]]).reshape(-1, width)
-    return fit_quality(pick("positive"), pick("unlabelled"))
+    positive, unlabelled = pick("positive"), pick("unlabelled")
+    if not len(positive) or not len(unlabelled):
+        return fit_quality(positive, unlabelled)
+    first = fit_quality(positive, unlabelled, 0.5, 300)
+    known = first.score(positive)
+    counts = [F.count_if(F.col("score") >= float(t)) for t in prior_cuts(known)]
+    n, *above = score_shapes(shapes, first).agg(F.count("*"), *counts).first()
+    return fit_quality(positive, unlabelled, class_prior(known, above, n))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, score`` for every whole text, in one pass; null texts count as empty."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes = np.array([text_shape(t.as_py()) for t in batch.column(1)]).reshape(-1, len(model.mean))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(shapes))], names=["id", "score"])
+    """``id_col, score`` for every whole text, in one pass; null texts count as empty.
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    Repeated rows get a score each, equal texts the same one.
+    """
+    return score_shapes(document_shapes(docs, id_col, text_col), model, id_col)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a model that never saw the held-out fifth's labels."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    ensure_checkpoint_dir(spark)
+    shapes = document_shapes(spark.read.parquet(f"{data_dir}/documents.parquet")).checkpoint()
     held_out = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
-    model = quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
-    return score_quality(docs, model).select(
+    model = quality_model(shapes, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    return score_shapes(shapes, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))

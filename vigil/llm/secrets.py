@@ -26,12 +26,16 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KEYWORDS = re.compile(r"passw(?:or)?d|secret|token|api_?key", re.IGNORECASE | re.ASCII)
-# weak parts: an account name, also with a prefix as in DB_USER, a random-looking string, a host that takes credentials
+# weak parts: an account name, also with a prefix as in DB_USER, a random-looking string, a host named in a setting
 IDENTIFIER = re.compile(
     r"""(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
     re.IGNORECASE | re.ASCII)
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])")
-ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]{4,}", re.ASCII)
+ENDPOINT = re.compile(
+    r"""(?<![A-Za-z0-9])(?:url|uri|dsn|server|endpoint|host(?:name)?)["']?\x20*[:=]\x20*["']?"""
+    r"""(?:[a-z][a-z0-9+.-]{1,15}://)?[A-Z0-9-]+(?:[.:][A-Z0-9-]+)+[^\s"'<>]*""", re.IGNORECASE | re.ASCII)
+LINK = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]{4,}", re.ASCII)
+LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@")  # an account and its password inside a link
 # which parts complete a weak one
 COMPLETES = {
     "identifier": ("assign", "secret"),
@@ -53,32 +57,52 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _looks_random(word: str) -> bool:
-    """Letters and digits mixed, with over 3.5 bits for each character."""
-    if not re.search(r"\d", word) or not re.search(r"[A-Za-z]", word):
+    """Letters and digits mixed, with over 3.5 bits for each character and without longer words or numbers.
+
+    Of ``NAME=value`` only the value is judged.
+    """
+    word = word.rstrip("=").rsplit("=", 1)[-1]
+    runs = re.findall(r"[A-Z]?[a-z]+|[A-Z]+|\d+", word)
+    if not re.search(r"\d", word) or not re.search(r"[A-Za-z]", word) or len(word) > 3 * len(runs):
         return False
     return -sum(n / len(word) * math.log2(n / len(word)) for n in Counter(word).values()) > 3.5
 
 
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping stretches joined, in ascending order."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def linked_spans(text: str, base: list[Span], scope: int = SCOPE) -> list[Span]:
     """Weak candidates that have a completing part at most ``scope`` away.
 
     An interval join on sorted starts: each candidate looks up the nearest
-    part of every kind that completes it.
+    part of every kind that completes it. A link that holds an account and its
+    password is complete by itself; any other link is plain text, and so are the
+    words in it.
     """
-    weak = []
+    weak, links = [], list(LINK.finditer(text)) if "://" in text else []
+    whole = [(*m.span(), "endpoint") for m in links if LOGIN.search(m[0])]
     if re.search(r"user|login|account|client|access", text, re.IGNORECASE):
         weak += [(*m.span(), "identifier") for m in IDENTIFIER.finditer(text)]
-    if "://" in text:
-        weak += [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text)]
-    if not weak and not any(kind == "access" for _, _, kind in base):
+    if re.search(r"ur[li]|dsn|server|endpoint|host", text, re.IGNORECASE):
+        named = [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text)]
+        weak += [s for s in named if not any(a < s[1] and s[0] < b for a, b, _ in whole)]
+    if not weak and not whole and not any(kind == "access" for _, _, kind in base):
         return []
-    taken = sorted((a, b) for a, b, _ in [*base, *weak])
+    taken = _merged([*(s[:2] for s in [*base, *weak]), *(m.span() for m in links)])
     for m in RANDOM.finditer(text):
-        at = bisect_left(taken, (m.end(),))
+        at = bisect_left(taken, (m.end(),))  # the last stretch that begins before the word's end
         if _looks_random(m[0]) and not (at and taken[at - 1][1] > m.start()):
             weak.append((*m.span(), "secret"))
     parts: dict[str, list[tuple[int, int]]] = {}
-    for start, end, kind in sorted([*base, *weak]):
+    for start, end, kind in sorted([*base, *weak, *whole]):
         parts.setdefault(kind, []).append((start, end))
 
     def near(start: int, end: int, kind: str) -> bool:
@@ -86,7 +110,7 @@ def linked_spans(text: str, base: list[Span], scope: int = SCOPE) -> list[Span]:
         at = bisect_left(there, (start,))
         return any(b + scope >= start and a <= end + scope for a, b in there[max(0, at - 1) : at + 1])
 
-    return [s for s in weak if any(near(s[0], s[1], kind) for kind in COMPLETES[s[2]])]
+    return whole + [s for s in weak if any(near(s[0], s[1], kind) for kind in COMPLETES[s[2]])]
 
 
 def joined(spans: list[Span]) -> str:
