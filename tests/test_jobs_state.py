@@ -5,6 +5,7 @@ import pytest
 
 from tests.compare import normalize
 from vigil.plans import ranking as R
+from vigil.sources import sinks
 from vigil.streaming import exposure as SE
 from vigil.streaming import metrics as SM
 from vigil.plans import monitor as M
@@ -24,6 +25,21 @@ def test_daily_ranking_rerun_replaces_its_day(spark, sf001, work_dir):
     assert any(r[13] is not None for r in first)
 
 
+def test_ranking_is_published_as_a_catalog_table(spark, sf001, work_dir):
+    name = "published_ranking"
+    sinks.create_ranking_table(spark, name, f"{work_dir}/it's orc")
+    first, second = R.log_days(spark, sf001)[-2:]
+    for run_date in (second, R.shift_day(second, 1), second):  # the first day twice
+        R.exposure_ranking_daily(spark, sf001, run_date, f"{work_dir}/ranking", publish_as=name, **SMALL)
+    found = R.read_ranking(spark, f"{work_dir}/ranking", first, second)
+    assert _rows(spark.table(name)) == _rows(found) != [] and found.select("dt").distinct().count() == 2
+    columns = {c.name: (c.description, c.isPartition) for c in spark.catalog.listColumns(name)}
+    assert all(about for about, _ in columns.values()) and [c for c, (_, by) in columns.items() if by] == ["dt"]
+    sinks.publish_ranking_day(found.limit(0), name, first)
+    assert [r["dt"] for r in spark.table(name).select("dt").distinct().collect()] == [second]
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_backfill_resumes_to_the_same_rows(spark, sf001, work_dir):
     days = R.log_days(spark, sf001)
     full = _rows(R.ranking_backfill(spark, sf001, f"{work_dir}/a", days[0], days[-1], **SMALL))

@@ -174,12 +174,14 @@ def exposure_ranking_daily(
     table: str | None = None,
     min_query: int = 1000,
     k: int = 500,
+    publish_as: str | None = None,
 ) -> DataFrame:
     """Daily keyword ranking for ``run_date - 1`` written to ``table``.
 
     Without ``run_date`` the report day is the newest log day; with a new
     table the day before it is ranked first, so that the movement columns
-    compare against this job's own previous output.
+    compare against this job's own previous output. The day is also published
+    to the catalog table ``publish_as``, if one is named.
     """
     table = table or fresh_dir(spark, "exposure_ranking")
     if run_date is None:
@@ -188,7 +190,10 @@ def exposure_ranking_daily(
         if not sinks.path_exists(spark, sinks.partition_path(table, prev_day)):
             run_ranking_day(spark, data_dir, table, report_day, min_query, k)
     report_day = run_ranking_day(spark, data_dir, table, run_date, min_query, k)
-    return read_ranking(spark, table, report_day, report_day)
+    ranking = read_ranking(spark, table, report_day, report_day)
+    if publish_as:
+        sinks.publish_ranking_day(ranking, publish_as, report_day)
+    return ranking
 
 
 PROGRESS_SCHEMA = T.StructType([
