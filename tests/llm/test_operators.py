@@ -224,6 +224,7 @@ def test_packing_places_every_token_once(spark):
         part = part.sort_values("start")
         assert part.start.tolist() == [0, *part.length.cumsum()[:-1]] and part.length.sum() == len(ids[doc]) == part.doc_tokens.iloc[0]
         assert [zlib.crc32(ids[doc][a:a + n]) for a, n in zip(part.start, part.length)] == part.ids_crc32.tolist()
+        assert np.concatenate(part.ids.tolist()).tolist() == ids[doc].tolist()
     for _, part in found.groupby("sequence_id"):
         part = part.sort_values("offset")
         assert part.offset.tolist() == [0, *part.length.cumsum()[:-1]] and part.length.sum() <= 512

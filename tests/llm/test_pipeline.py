@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from vigil.llm import secrets
+from vigil.llm import packing, secrets
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, work_dir):
@@ -36,4 +36,6 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, work_dir):
     assert "abcdefghijkl12" not in masked and "https://example.org/a" in masked
     for doc_id, text in ((403, masked), (404, ""), (3, texts[3])):
         own = [r for r in pieces if r["doc_id"] == doc_id]
-        assert sum(r["length"] for r in own) == own[0]["doc_tokens"] == len(encode(text, add_special_tokens=False).ids) + 1
+        expected = [*encode(text, add_special_tokens=False).ids, packing.END_ID]
+        assert sum(r["length"] for r in own) == own[0]["doc_tokens"] == len(expected)
+        assert [token for r in sorted(own, key=lambda r: r["start"]) for token in r["ids"]] == expected

@@ -29,6 +29,7 @@ DEPTH = 6
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+ROWS = 1_000  # documents whose ids are handed on at once
 LONG_SPACE = 100_000  # characters; the fast encoder fails on a run of a million
 
 
@@ -70,22 +71,28 @@ class ByteLevelEncoder:
 
 
 def token_windows(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, window: int) -> DataFrame:
-    """Per document: its token count, the end id included, and each window's CRC."""
+    """Per document: its token count, the end id included, and each window's ids with their CRC."""
+
+    def encoded(encoder: ByteLevelEncoder, rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [np.append(encoder.encode(text.as_py() or ""), np.array(END_ID, "<u4")) for text in rows.column(1)]
+        windows = [ids[i : i + window] for ids in texts for i in range(0, len(ids), window)]
+        cuts = pa.array(np.cumsum([0, *(-(-len(ids) // window) for ids in texts)]), pa.int32())
+        ends = pa.array(np.cumsum([0, *map(len, windows)]), pa.int32())
+        ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(texts).astype(np.int32)))
+        sums = pa.array([zlib.crc32(part.tobytes()) for part in windows], pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [rows.column(0), pa.array(map(len, texts), pa.int64()),
+             pa.ListArray.from_arrays(cuts, ids), pa.ListArray.from_arrays(cuts, sums)],
+            names=["doc_id", "doc_tokens", "ids", "sums"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = ByteLevelEncoder(tokenizer), np.array([END_ID], "<u4").tobytes()
+        encoder = ByteLevelEncoder(tokenizer)
         for batch in batches:
-            tokens, sums = [], []
-            for text in batch.column(1):
-                ids = encoder.encode(text.as_py() or "").tobytes() + end
-                tokens.append(len(ids) // 4)
-                sums.append([zlib.crc32(ids[i : i + 4 * window]) for i in range(0, len(ids), 4 * window)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(tokens, pa.int64()), pa.array(sums, pa.list_(pa.int64()))],
-                names=["doc_id", "doc_tokens", "sums"])
+            for at in range(0, len(batch), ROWS):
+                yield encoded(encoder, batch.slice(at, ROWS))
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, doc_tokens long, sums array<long>")
+    return rows.mapInArrow(run, "doc_id long, doc_tokens long, ids array<array<int>>, sums array<long>")
 
 
 def combinations(counts: np.ndarray, depth: int = DEPTH, each: int = 6) -> list[tuple[int, ...]]:
@@ -191,14 +198,15 @@ def pack_documents(
     length that a third of all documents have is no single task.
 
     Returns per piece ``doc_id, start, length, ids_crc32, doc_tokens,
-    sequence_id, offset``. A null or empty text is the end id alone. Repeated
+    sequence_id, offset, ids``: the tokens themselves, their place and their CRC
+    (of little-endian 32-bit numbers). A null or empty text is the end id alone. Repeated
     rows are packed as often as they come; an empty table gives no rows.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     whole = token_windows(docs, tokenizer, id_col, text_col, window).checkpoint()
-    pieces = whole.select("doc_id", "doc_tokens", F.posexplode("sums").alias("part", "ids_crc32")).select(
-        "doc_id", "doc_tokens", "ids_crc32", (F.col("part").cast("long") * window).alias("start"),
+    pieces = whole.select("doc_id", "doc_tokens", F.posexplode(F.arrays_zip("ids", "sums")).alias("part", "piece")).select(
+        "doc_id", "doc_tokens", "piece.ids", F.col("piece.sums").alias("ids_crc32"), (F.col("part").cast("long") * window).alias("start"),
         F.least(F.lit(window), F.col("doc_tokens") - F.col("part") * window).cast("long").alias("length"))
     counts = np.zeros(window + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
@@ -214,13 +222,13 @@ def pack_documents(
         "length", "salt",
         (F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")).alias("before"))
     own = Window.partitionBy("length", "salt").orderBy("doc_id", "start", "ids_crc32")
-    ranked = salted.withColumn("own", F.row_number().over(own)).join(before, ["length", "salt"])
+    ranked = salted.withColumn("own", F.row_number().over(own)).join(F.broadcast(before), ["length", "salt"])
     ranked = ranked.withColumn("rank", F.col("before") + F.col("own") - 1)
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= low and rank < high")
     return placed.select(
         F.col("doc_id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens",
         F.expr("sequence + (rank - low) div many").alias("sequence_id"),
-        F.expr("at + (rank - low) % many * length").alias("offset"))
+        F.expr("at + (rank - low) % many * length").alias("offset"), "ids")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
