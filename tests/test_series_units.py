@@ -78,7 +78,8 @@ def _features(spark, pts, sid="s"):
     return spark.createDataFrame(rows, "series_id string, ds timestamp_ntz, y1 double, delta2 double")
 
 
-def test_dbscan_labels_match_brute_force(spark):
+@pytest.mark.parametrize("longest", [D.GROUP_POINTS, 96])  # as one group, and by joins
+def test_dbscan_labels_match_brute_force(spark, longest):
     rng = np.random.default_rng(7)
     # Made-up points: two blobs, a bridge-free gap, scattered noise and repeats.
     pts = np.vstack([
@@ -90,10 +91,10 @@ def test_dbscan_labels_match_brute_force(spark):
     eps_val = 0.6
     feats = _features(spark, pts)
     eps = spark.createDataFrame([("s", eps_val, len(pts))], "series_id string, eps double, points long")
-    got = D.dbscan_labels(feats, eps).orderBy("ds").select("cluster").collect()
+    got = D.dbscan_labels(feats, eps, longest=longest).orderBy("ds").select("cluster").collect()
     core, want = _brute_dbscan(pts, eps_val, 10)
     assert [r[0] for r in got] == list(want)
-    flags = D.outlier_flags(feats, eps).orderBy("ds").collect()
+    flags = D.outlier_flags(feats, eps, longest=longest).orderBy("ds").collect()
     assert [r["is_core"] for r in flags] == list(core)
     assert [r["outlier_pred"] for r in flags] == [int(w == -1) for w in want]
 
