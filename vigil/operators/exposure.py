@@ -437,11 +437,13 @@ def search_log_quality(log: DataFrame) -> DataFrame:
         F.count_if("null_key").alias("null_key_rows"),
         F.count_if("bad_flag").alias("bad_flag_rows"),
     )
-    # Maps cannot be grouped on, so repeats are counted on the map's sorted
-    # entry list, which is equal exactly when the maps are.
-    cols = [c for c in log.columns if c != "cheat_tag"]
+    # Rows are told apart by 128 bits of hashes, so that the shuffle needn't carry them
+    # whole: among a billion rows, two different ones agree with a probability of 1e-21.
+    # A hash passes over nulls, and a map has to be hashed as its sorted entries.
+    cols = [F.col(c) for c in log.columns if c != "cheat_tag"] + [F.array_sort(F.map_entries("cheat_tag"))]
+    missing = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols])
     distinct_rows = (
-        log.select(*cols, F.array_sort(F.map_entries("cheat_tag")).alias("cheat_entries"))
+        log.select("dt", *[F.xxhash64(F.lit(seed), missing, *cols).alias(f"hash{seed}") for seed in (0, 1)])
         .distinct()
         .groupBy("dt")
         .agg(F.count(F.lit(1)).alias("distinct_rows"))
