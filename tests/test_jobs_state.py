@@ -2,8 +2,10 @@
 to the batch result."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import normalize
+from vigil.operators import exposure as ex
 from vigil.plans import ranking as R
 from vigil.sources import sinks
 from vigil.streaming import exposure as SE
@@ -57,8 +59,6 @@ def test_share_stream_equals_batch_and_survives_restart(spark, sf001, work_dir):
     streamed = _rows(SE.exposure_share_streaming(spark, sf001, out=out))
     again = _rows(SE.exposure_share_streaming(spark, sf001, out=out))
     stats = R.exposure_stats(spark, sf001)
-    from vigil.operators import exposure as ex
-
     batch = ex.share_report(stats).select(
         "dt", "query", "sku", "expo_cnt", "sku_avg_index", "query_expo_ratio", "query_rank"
     )
@@ -83,3 +83,24 @@ def test_ingest_quarantines_unreadable_times(spark, data_root, folder, work_dir)
     M.ingest_metric_points(spark, f"{data_root}/{folder}", out_dir=work_dir)
     bad = spark.read.parquet(f"{work_dir}/quarantine").collect()
     assert bad and all(r["ds"] is None or len(r["ds"]) != 19 or "T" in r["ds"] or "/" in r["ds"] for r in bad)
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, sf001, work_dir):
+    raw = spark.read.parquet(f"{sf001}/metric_points.parquet")
+    raw.repartition(5).write.parquet(f"{work_dir}/in/metric_points.parquet")
+    batches = {}
+    for files in (None, 2):
+        SM.ingest_metric_points_streaming(spark, f"{work_dir}/in", out=f"{work_dir}/{files}", files_per_batch=files)
+        batches[files] = spark.read.parquet(f"{work_dir}/{files}/rows").select("batch").distinct().count()
+    assert batches == {None: 1, 2: 3}
+
+
+def test_rows_that_differ_in_nulls_are_no_repeats(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/search_log.parquet").limit(1)
+    null, word = F.lit(None).cast("string"), F.lit("a")
+    one = log.withColumns({"key_word": null, "sku": word})
+    other = log.withColumns({"key_word": word, "sku": null})
+    no_tags = other.withColumn("cheat_tag", F.lit(None).cast("map<string,int>"))
+    empty = other.withColumn("cheat_tag", F.create_map().cast("map<string,int>"))
+    found = ex.search_log_quality(one.union(one).union(other).union(no_tags).union(empty)).first()
+    assert (found["rows"], found["repeated_rows"]) == (5, 1)

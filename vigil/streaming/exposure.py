@@ -21,7 +21,7 @@ from vigil.functions.columns import normalize_query, shift_day
 from vigil.operators import exposure as ex
 from vigil.session import fresh_dir
 from vigil.sources import sinks
-from vigil.sources.tables import SEARCH_LOG, read_day
+from vigil.sources.tables import read_day, stream_table
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()),
@@ -33,18 +33,6 @@ PARTIAL_SCHEMA = T.StructType([
 ])
 
 
-def log_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The log in ``data_dir`` as a file stream, in file order.
-
-    The table may be one file, several, or a folder of part files.
-    """
-    return (
-        spark.readStream.schema(SEARCH_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir.rstrip('/')}/search_log*.parquet")
-    )
-
-
 def _partials(valid: DataFrame) -> DataFrame:
     return valid.groupBy("dt", normalize_query("key_word").alias("query"), "sku").agg(
         F.count(F.lit(1)).alias("cnt"),
@@ -79,7 +67,7 @@ def day_stats(spark: SparkSession, state: str, dt: str) -> DataFrame:
 
 
 def exposure_share_streaming(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Share report per log day, updated batch by batch from the stream.
 
@@ -95,7 +83,7 @@ def exposure_share_streaming(
             sinks.overwrite_partition(report, table, dt, sort_by=["query", "query_rank"])
 
     query = (
-        log_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(on_batch)
+        stream_table(spark, data_dir, "search_log", files_per_batch).writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -112,7 +100,7 @@ def exposure_ranking_streaming(
     out: str | None = None,
     min_query: int = 1000,
     k: int = 500,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily keyword ranking kept current from the stream.
 
@@ -150,7 +138,7 @@ def exposure_ranking_streaming(
             sinks.overwrite_partition(day, table, dt, sort_by=["query", "query_sku_rank"])
 
     query = (
-        log_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(on_batch)
+        stream_table(spark, data_dir, "search_log", files_per_batch).writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
