@@ -4,7 +4,9 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from vigil.operators import forecast as FC
@@ -139,3 +141,11 @@ def test_a_poor_fit_gives_way_to_the_mean():
     assert fm.at_least_level(design, poor) is poor
     level = fm.at_least_level(design, {**poor, "sigma": 0.5})
     assert np.allclose(fm.predict_series(level, t * fm.NS_PER_DAY, [None] * 6), 5.0, atol=0.01)
+
+
+def test_series_are_fitted_in_many_tasks(spark):
+    ids = spark.range(200).select(F.col("id").cast("string").alias("series_id"))
+    joined = ids.join(ids.withColumn("y", F.lit(1.0)).hint("merge"), "series_id")
+    where = FC.by_series(joined).groupBy("series_id").applyInPandas(
+        lambda pdf: pd.DataFrame({"task": [TaskContext.get().partitionId()]}), "task int")
+    assert where.distinct().count() > 4
