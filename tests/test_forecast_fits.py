@@ -79,6 +79,19 @@ def test_no_small_change_improves_a_fit(mode):
         assert value(model["theta"] + moves[0], model["beta"] + moves[1]) > best - 1e-4
 
 
+def test_a_daily_season_of_daily_values_does_not_slow_a_fit(monkeypatch):
+    """Its effects are constant there, and share the trend's size with it."""
+    rng = np.random.default_rng(2)
+    t = np.arange(300.0)
+    y = 90 + 0.05 * t + (t > 150) * 20 + 12 * np.sin(2 * np.pi * t / 7) * (1 + t / 300) + rng.normal(0, 2, 300)
+    design = fm.Design(t * fm.NS_PER_DAY, y, [None] * 300)
+    setting = {**FC.DEFAULT_SCALES, **FC.GRID[1]}
+    whole = fm.fit(design, setting)
+    monkeypatch.setattr(fm, "MAX_ITERATIONS", 7)
+    quick = fm.fit(design, setting)
+    assert quick["converged"] and quick["sigma"] == whole["sigma"]
+
+
 def test_lasso_equals_coordinate_descent():
     rng = np.random.default_rng(8)
     for size in (1, 3, 12):
