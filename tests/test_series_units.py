@@ -3,6 +3,7 @@ checked against brute force or known answers."""
 
 import datetime as dt
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -199,3 +200,29 @@ def test_masked_values_are_ignored_by_the_fit():
     a = fm.predict_series(fm.fit_series(ds_ns, spiked, [None] * 200, params), ds_ns, [None] * 200)
     assert np.isfinite(a).all()
     assert fm.mape(y, a) < 0.02
+
+
+def test_points_in_shared_cells_are_labelled_without_all_their_distances():
+    rng = np.random.default_rng(6)
+    x, y = rng.uniform(-1, 1, (2, 6000))
+    x[::2] += 50
+    tracemalloc.start()
+    core, labels = D.label_points(x, y, 2.0, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert core.all() and (labels == np.where(np.arange(6000) % 2, 1, 0)).all()
+    assert peak < 20e6
+
+
+@pytest.mark.parametrize("eps", [0.0, 0.1, 0.3, 1.0])
+def test_labels_follow_from_all_distances(eps):
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(0, 1, (2, 300)).round(1)
+    near = np.sqrt((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2) <= eps
+    core = near.sum(axis=1) >= 5
+    wanted = np.where(core, np.arange(300), 300)
+    for _ in range(300):  # the smallest label spreads between core points
+        wanted = np.where(core, np.where(near & core, wanted, 300).min(axis=1), 300)
+    wanted = np.where(core, wanted, np.where(near & core, wanted, 300).min(axis=1))
+    found = D.label_points(x, y, eps, 5)
+    assert (found[0] == core).all() and (found[1] == np.where(wanted == 300, -1, wanted)).all()
