@@ -226,3 +226,15 @@ def test_labels_follow_from_all_distances(eps):
     wanted = np.where(core, wanted, np.where(near & core, wanted, 300).min(axis=1))
     found = D.label_points(x, y, eps, 5)
     assert (found[0] == core).all() and (found[1] == np.where(wanted == 300, -1, wanted)).all()
+
+
+def test_silhouette_holds_few_distances_at_once():
+    rng = np.random.default_rng(1)
+    x, which = rng.normal(size=(3000, 2)), rng.integers(0, 3, 3000)
+    tracemalloc.start()
+    sums = D._cluster_sums(x, x, which, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = [[np.hypot(*(x[which == c] - p).T).sum() for c in range(3)] for p in x[:50]]
+    assert np.allclose(sums[:50], expected, rtol=1e-12)
+    assert peak < 2**21
