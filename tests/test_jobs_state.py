@@ -104,3 +104,20 @@ def test_rows_that_differ_in_nulls_are_no_repeats(spark, sf001):
     empty = other.withColumn("cheat_tag", F.create_map().cast("map<string,int>"))
     found = ex.search_log_quality(one.union(one).union(other).union(no_tags).union(empty)).first()
     assert (found["rows"], found["repeated_rows"]) == (5, 1)
+
+
+def test_a_batch_of_the_log_is_read_once(spark, work_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [("2026-01-01", "tea", "s1", 1), ("2026-01-01", "tea", "s1", 4), ("2026-01-02", None, None, None)]
+    batch = spark.createDataFrame(rows, "dt string, query string, sku string, index int")
+    assert SE.write_partials(batch.mapInArrow(count, batch.schema), work_dir, 0) == ["2026-01-01", "2026-01-02"]
+    assert read.value == len(rows)
+    found = SE.day_stats(spark, work_dir, "2026-01-01").collect()
+    assert [(r["sku"], r["expo_cnt"], r["sku_avg_index"]) for r in found] == [("s1", 2, 2.5)]
+    assert SE.day_stats(spark, work_dir, "2026-01-02").count() == 0

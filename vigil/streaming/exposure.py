@@ -33,19 +33,32 @@ PARTIAL_SCHEMA = T.StructType([
 ])
 
 
-def _partials(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("dt", normalize_query("key_word").alias("query"), "sku").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sum(F.col("index").cast("long")).alias("idx_sum"),
-        F.count("index").alias("idx_cnt"),
-    )
+def log_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The log as a stream of what is counted: ``dt, query, sku, index``.
+
+    A batch is handed over as finished rows, from which no column can be left out
+    any more, so this is done here. Rows that do not count keep only their day.
+    """
+    log = stream_table(spark, data_dir, "search_log", files_per_batch).where("dt is not null")
+    counted = F.when(ex.valid_exposure_condition(), F.struct(normalize_query("key_word").alias("query"), "sku", "index"))
+    return log.select("dt", counted.alias("c")).select("dt", "c.*")
 
 
 def write_partials(batch: DataFrame, state: str, batch_id: int) -> list[str]:
-    """Store one batch's partial counts; returns the days it touched."""
-    parts = _partials(ex.valid_exposures(batch))
-    parts.write.mode("overwrite").partitionBy("dt").parquet(f"{state}/partials/batch={batch_id}")
-    return sorted(r["dt"] for r in batch.select("dt").distinct().collect() if r["dt"] is not None)
+    """Store one batch's partial counts; returns the days it touched.
+
+    A day also has a row of count 0 for its rows that do not count, so that the
+    batch is read once and the days are those of the stored folders.
+    """
+    path = f"{state}/partials/batch={batch_id}"
+    parts = batch.groupBy("dt", "query", "sku").agg(
+        F.count("query").alias("cnt"),
+        F.sum(F.col("index").cast("long")).alias("idx_sum"),
+        F.count("index").alias("idx_cnt"),
+    )
+    parts.write.mode("overwrite").partitionBy("dt").parquet(path)
+    days = batch.sparkSession.read.schema(PARTIAL_SCHEMA).parquet(path).select("dt").distinct()
+    return sorted(r["dt"] for r in days.collect())
 
 
 def day_stats(spark: SparkSession, state: str, dt: str) -> DataFrame:
@@ -57,7 +70,7 @@ def day_stats(spark: SparkSession, state: str, dt: str) -> DataFrame:
         if not sinks.is_missing(error):
             raise
         parts = spark.createDataFrame([], data_schema)
-    merged = parts.groupBy("query", "sku").agg(
+    merged = parts.where("cnt > 0").groupBy("query", "sku").agg(
         F.sum("cnt").alias("expo_cnt"),
         (F.sum("idx_sum") / F.sum("idx_cnt")).alias("sku_avg_index"),
     ).withColumn("dt", F.lit(dt))
@@ -83,7 +96,7 @@ def exposure_share_streaming(
             sinks.overwrite_partition(report, table, dt, sort_by=["query", "query_rank"])
 
     query = (
-        stream_table(spark, data_dir, "search_log", files_per_batch).writeStream.foreachBatch(on_batch)
+        log_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -138,7 +151,7 @@ def exposure_ranking_streaming(
             sinks.overwrite_partition(day, table, dt, sort_by=["query", "query_sku_rank"])
 
     query = (
-        stream_table(spark, data_dir, "search_log", files_per_batch).writeStream.foreachBatch(on_batch)
+        log_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
