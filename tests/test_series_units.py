@@ -7,10 +7,12 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vigil.operators import density as D
 from vigil.operators import forecast as FC
 from vigil.operators import forecast_model as fm
+from vigil.operators import series as S
 from vigil.operators import spectrum as P
 
 START = dt.datetime(2025, 1, 1)
@@ -228,6 +230,22 @@ def test_labels_follow_from_all_distances(eps):
     assert (found[0] == core).all() and (found[1] == np.where(wanted == 300, -1, wanted)).all()
 
 
+def test_points_are_resolved_without_a_sort_and_by_strict_times(spark):
+    rows = [
+        ("a", "2026-01-01 00:00:00", 1.0, 1), ("a", "2026-01-01 00:00:00", 5.0, 2), ("a", "2026-01-01 00:00:00", None, 2),
+        ("a", "2026-01-01 00:00:00", 3.0, 2), ("a", "2026-01-02 00:00:00", 7.0, 1), ("a", "2026-01-02 00:00:00", None, 2),
+        ("a", "2026-01-03 00:00:00\n", 1.0, 1), ("a", "2026-02-30 00:00:00", 1.0, 1), ("a", "2026-01-03 24:00:00", 1.0, 1),
+    ]
+    raw = spark.createDataFrame(rows, "series_id string, ds string, y double, at int").select(
+        "series_id", "ds", "y", F.timestamp_seconds("at").cast("timestamp_ntz").alias("loaded_at"))
+    parsed = S.parse_points(raw)
+    resolved = S.resolve_points(parsed)
+    assert sorted((str(r["ds"]), r["y"]) for r in resolved.collect()) == [
+        ("2026-01-01 00:00:00", 5.0), ("2026-01-02 00:00:00", None)]
+    assert S.quarantined_points(parsed).count() == 3
+    assert "SortAggregate" not in resolved._jdf.queryExecution().toString()
+
+
 def test_silhouette_holds_few_distances_at_once():
     rng = np.random.default_rng(1)
     x, which = rng.normal(size=(3000, 2)), rng.integers(0, 3, 3000)

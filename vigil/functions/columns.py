@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text layout accepted for observation times and for holiday dates.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -49,8 +49,7 @@ def exposure_share(cnt: Column | str, total: Column | str) -> Column:
 def parse_timestamp_strict(text: Column | str) -> Column:
     """Parse exactly ``yyyy-MM-dd HH:mm:ss`` naming a real time, else NULL."""
     c = _col(text)
-    parsed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-    return F.when(c.rlike(TIMESTAMP_TEXT), parsed)
+    return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 
 def parse_date_strict(text: Column | str) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.operators import forecast_model as fm
+from vigil.operators.series import by_series
 
 # The 16 seasonality settings, searched in this order (earliest wins ties):
 # yearly, weekly and daily switches, True first, and the mode varying fastest.
@@ -145,19 +146,6 @@ def training_frame(points: DataFrame, hol: DataFrame, windows: DataFrame) -> Dat
     )
 
 
-def by_series(df: DataFrame) -> DataFrame:
-    """Deal whole series out to all tasks.
-
-    A series has few rows but takes long to fit, so partitions must not be merged
-    by their size. Grouping by series (and more) needs no further shuffle.
-    There is one partition more than joins make: Spark drops a repartition that
-    repeats theirs, and merges what is left to a few tasks.
-    """
-    spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(tasks + 1, "series_id")
-
-
 PARAM_FIELDS = ["yearly", "weekly", "daily", "mode", "cps", "hps", "sps"]
 
 SCORE_SCHEMA = T.StructType([

@@ -9,6 +9,8 @@ is one task; the number of series, not their length, carries the scale.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,24 @@ def _wo(keys) -> Window:
     return Window.partitionBy(*keys).orderBy("ds")
 
 
+def deal_out(df: DataFrame, *by: str) -> DataFrame:
+    """Spread rows over a fixed number of tasks, those with equal ``by`` to the same one.
+
+    Partitions are not merged by their size, so a few rows that take long are still
+    spread, and many tasks share the memory that a large table needs. There is one
+    partition more than joins make: Spark drops a repartition that repeats theirs, and
+    merges what is left to a few tasks.
+    """
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks + 1, *by)
+
+
+def by_series(df: DataFrame) -> DataFrame:
+    """Deal whole series out to all tasks. Grouping by series (and more) needs no further shuffle."""
+    return deal_out(df, "series_id")
+
+
 # -- ingest -----------------------------------------------------------------
 
 def parse_points(raw: DataFrame) -> DataFrame:
@@ -41,15 +61,13 @@ def parse_points(raw: DataFrame) -> DataFrame:
 
 def resolve_points(parsed: DataFrame) -> DataFrame:
     """One row per (series_id, ds): the latest arrival, the greater ``y`` on
-    a tie with NULL losing. ``max_by`` aggregates partially, so repeated keys
-    are combined before the shuffle."""
-    order = F.struct(F.col("loaded_at"), F.col("y").isNotNull(), F.col("y"))
-    return (
-        parsed.where(F.col("ds").isNotNull())
-        .groupBy("series_id", "ds")
-        .agg(F.max_by(F.struct("y", "loaded_at"), order).alias("r"))
-        .select("series_id", "ds", "r.y", "r.loaded_at")
-    )
+    a tie with NULL losing. One shuffle serves both aggregates, and as neither
+    compares structs, they need no sort."""
+    dealt = deal_out(parsed.where(F.col("ds").isNotNull()), "series_id", "ds")
+    arrivals = dealt.groupBy("series_id", "ds", "loaded_at").agg(F.max("y").alias("y"))
+    arrived = F.coalesce("loaded_at", F.lit(datetime.datetime(1, 1, 1)).cast("timestamp_ntz"))
+    return arrivals.groupBy("series_id", "ds").agg(
+        F.max_by("y", arrived).alias("y"), F.max("loaded_at").alias("loaded_at"))
 
 
 def quarantined_points(parsed: DataFrame) -> DataFrame:
