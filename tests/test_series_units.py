@@ -14,6 +14,7 @@ from vigil.operators import forecast as FC
 from vigil.operators import forecast_model as fm
 from vigil.operators import series as S
 from vigil.operators import spectrum as P
+from vigil.plans import monitor as M
 
 START = dt.datetime(2025, 1, 1)
 
@@ -246,6 +247,16 @@ def test_points_are_resolved_without_a_sort_and_by_strict_times(spark):
     assert "SortAggregate" not in resolved._jdf.queryExecution().toString()
 
 
+def test_a_large_table_is_checked_in_small_tasks(spark):
+    """Merged partitions would put all of these short series into one task."""
+    points = spark.range(4000).select(
+        (F.col("id") % 200).cast("string").alias("series_id"), F.timestamp_seconds(F.col("id") * 86400).cast("timestamp_ntz").alias("ds"),
+        F.sin("id").alias("y"))
+    settings = spark.createDataFrame([], "series_id string, valid boolean, smooth_n int, cycle_day int, sen_level int")
+    checked = M.configured_cycle_check(points, settings)
+    assert checked.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_silhouette_holds_few_distances_at_once():
     rng = np.random.default_rng(1)
     x, which = rng.normal(size=(3000, 2)), rng.integers(0, 3, 3000)

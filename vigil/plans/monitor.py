@@ -142,7 +142,7 @@ def configured_cycle_check(points: DataFrame, cfg: DataFrame) -> DataFrame:
     give a ``bad_config`` row with every computed column NULL.
     """
     settings = cfg.select("series_id", "valid", "smooth_n", "cycle_day", "sen_level")
-    df = points.join(settings, "series_id", "left")
+    df = S.by_series(points).join(settings, "series_id", "left")
     good = df.where(F.coalesce("valid", F.lit(True))).select(
         "series_id", "ds", "y", *[F.coalesce(name, F.lit(default)).alias(name) for name, default in P.SETTINGS.items()])
     checked = P.check_each_series(good)
@@ -170,7 +170,7 @@ def cycle_check_backfill(
     Each series is shuffled once and checked for all its days in one task.
     """
     end = _dt.date.fromisoformat(last_day)
-    return P.check_each_series(clean(spark, data_dir), [end - _dt.timedelta(days=n) for n in reversed(range(days))])
+    return P.check_each_series(S.by_series(clean(spark, data_dir)), [end - _dt.timedelta(days=n) for n in reversed(range(days))])
 
 
 # -- residual outliers ------------------------------------------------------
