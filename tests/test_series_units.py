@@ -231,6 +231,26 @@ def test_labels_follow_from_all_distances(eps):
     assert (found[0] == core).all() and (found[1] == np.where(wanted == 300, -1, wanted)).all()
 
 
+@pytest.mark.parametrize("eps", [0.0, 0.2, 1.0])
+def test_few_points_are_labelled_as_by_cells(eps, monkeypatch):
+    x, y = np.random.default_rng(9).normal(0, 1, (2, 200)).round(1)
+    few = D.label_points(x, y, eps, 5)
+    monkeypatch.setattr(D, "FEW_POINTS", 0)
+    cells = D.label_points(x, y, eps, 5)
+    assert (few[0] == cells[0]).all() and (few[1] == cells[1]).all()
+
+
+def test_short_series_are_clustered_together_but_apart(spark):
+    """All have points at the same places, but only those with enough of them have a cluster."""
+    rows = [(f"s{n}", dt.datetime(2026, 1, 1) + dt.timedelta(days=i), float(i % 2), 0.0) for n in range(5, 16) for i in range(n)]
+    feats = spark.createDataFrame(rows, "series_id string, ds timestamp_ntz, y1 double, delta2 double")
+    eps = feats.groupBy("series_id").agg(F.lit(2.0).alias("eps"))
+    labels = D.dbscan_labels(feats, eps)
+    assert labels.count() == len(rows)
+    assert {(r["series_id"], r["cluster"]) for r in labels.collect()} == {(f"s{n}", 0 if n >= 10 else -1) for n in range(5, 16)}
+    assert "FlatMapGroupsInArrow [bundle" in labels._jdf.queryExecution().toString()
+
+
 def test_points_are_resolved_without_a_sort_and_by_strict_times(spark):
     rows = [
         ("a", "2026-01-01 00:00:00", 1.0, 1), ("a", "2026-01-01 00:00:00", 5.0, 2), ("a", "2026-01-01 00:00:00", None, 2),
