@@ -92,6 +92,19 @@ def test_a_daily_season_of_daily_values_does_not_slow_a_fit(monkeypatch):
     assert quick["converged"] and quick["sigma"] == whole["sigma"]
 
 
+def test_similar_settings_share_a_second_order_form(monkeypatch):
+    """Making one costs more than a step, and it hardly changes with a prior scale."""
+    rng, made, real = np.random.default_rng(5), [], fm._curvature
+    monkeypatch.setattr(fm, "_curvature", lambda *args: made.append(1) or real(*args))
+    t = np.arange(400.0)
+    y = 60 + 0.1 * t + (t > 200) * 15 + 9 * np.sin(2 * np.pi * t / 7) * (1 + t / 400) + rng.normal(0, 2, 400)
+    test = fm.Backtest(t * fm.NS_PER_DAY, y, [None] * 400, None, None, None)
+    errors = [test.score({**FC.DEFAULT_SCALES, **FC.GRID[1], "sps": float(scale)})["train_mape"] for scale in range(10, 0, -1)]
+    assert len(made) < 10
+    alone = fm.fit(fm.Design(t * fm.NS_PER_DAY, y, [None] * 400), {**FC.DEFAULT_SCALES, **FC.GRID[1], "sps": 1.0})
+    assert errors[-1] == pytest.approx(fm.mape(test.design.y, alone["fitted"]), rel=1e-3)
+
+
 def test_lasso_equals_coordinate_descent():
     rng = np.random.default_rng(8)
     for size in (1, 3, 12):
